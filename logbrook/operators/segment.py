@@ -31,26 +31,23 @@ class DictionaryTooLargeError(ValueError):
     """The dictionary exceeds the size allowed for broadcasting."""
 
 
-def _walk(chars, n, matches):
-    """Token array of one text from its characters and position -> match length map."""
+def _walk(text, n, matches):
+    """Token array of one text from its position -> longest-match-length map."""
     empty = F.array().cast("array<string>")
     init = F.struct(F.lit(1).alias("skip"), F.lit(0).alias("run"), empty.alias("toks"))
 
-    def piece(start, length):
-        return F.array_join(F.slice(chars, start, length), "")
-
     def merge(acc, p):
         m = F.coalesce(F.try_element_at(matches, p), F.lit(0))
-        char = F.element_at(chars, p)
+        char = F.substring(text, p, 1)
         alnum = char.rlike(LETTER_OR_DIGIT)
         space = char.rlike(WHITE_SPACE)
         run = acc["run"]
         # An open letter/digit run ends where a term starts or another character comes.
         close = (run > 0) & ((m > 0) | ~alnum)
-        toks = F.when(close, F.concat(acc["toks"], F.array(piece(run, p - run)))).otherwise(acc["toks"])
+        toks = F.when(close, F.concat(acc["toks"], F.array(F.substring(text, run, p - run)))).otherwise(acc["toks"])
         run = F.when(close, F.lit(0)).otherwise(run)
         new_toks = (
-            F.when(m > 0, F.concat(toks, F.array(piece(p, m))))
+            F.when(m > 0, F.concat(toks, F.array(F.substring(text, p, m))))
             .when(space | alnum, toks)
             .otherwise(F.concat(toks, F.array(char)))
         )
@@ -61,19 +58,21 @@ def _walk(chars, n, matches):
         return F.when(p < acc["skip"], acc).otherwise(stepped)
 
     def finish(acc):
-        tail = piece(acc["run"], n - acc["run"] + 1)
+        tail = F.substring(text, acc["run"], n - acc["run"] + 1)
         return F.when(acc["run"] > 0, F.concat(acc["toks"], F.array(tail))).otherwise(acc["toks"])
 
     return F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), init, merge, finish)
 
 
 def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", weight_col: str = "weight",
-            term_col: str = "term", broadcast_rows: int = 5_000_000) -> DataFrame:
+            term_col: str = "term", broadcast_rows: int = 5_000_000,
+            partitions: int | None = None) -> DataFrame:
     """Split each text into tokens: one row per (text, weight, token occurrence).
 
     ``texts`` should hold each text once (with its weight), so the work
     grows with distinct texts rather than with log rows. Empty texts give
-    no tokens.
+    no tokens. ``partitions`` sets the width of the segmentation stage
+    (default: the session's shuffle partitions).
     """
     terms = dictionary.select(F.col(term_col).alias("_term")).where(
         F.col("_term").isNotNull() & (F.length("_term") > 0)
@@ -83,27 +82,32 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", wei
         raise DictionaryTooLargeError(f"{stats['n']} terms exceed the broadcast limit {broadcast_rows}")
     lengths = sorted(stats["lens"] or [])
 
-    base = texts.select(
-        F.col(text_col).alias("_seg_text"), F.col(weight_col).alias("_seg_w")
-    ).where(F.length("_seg_text") > 0)
-    chars = F.regexp_extract_all("_seg_text", F.lit("(?s)."), 0)
+    # Each text expands to (positions x term lengths) candidates, far more
+    # work than its shuffle size suggests, so the width is fixed here rather
+    # than left to adaptive coalescing (which would merge it into few tasks).
+    width = partitions or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = (
+        texts.select(F.col(text_col).alias("_seg_text"), F.col(weight_col).alias("_seg_w"))
+        .where(F.length("_seg_text") > 0)
+        .repartition(width, "_seg_text")
+    )
+    n = F.length("_seg_text")  # characters (code points), as substring counts them
 
     if lengths:
-        # One candidate per (position, term length) that fits; a position with
-        # no fitting length keeps one empty candidate so no text is lost.
+        # One candidate per (position, term length) that fits, looked up in the
+        # broadcast dictionary; non-matches are dropped before any aggregation,
+        # except one marker row per text so texts without matches survive.
         cand = (
-            base.withColumn("_chars", chars)
-            .withColumn("_p", F.explode(F.sequence(F.lit(1), F.size("_chars"))))
-            .withColumn(
-                "_l",
-                F.explode_outer(F.filter(F.array(*[F.lit(x) for x in lengths]),
-                                         lambda x: x <= F.size("_chars") - F.col("_p") + 1)),
-            )
-            .withColumn("_sub", F.array_join(F.slice("_chars", F.col("_p"), F.col("_l")), ""))
+            base.withColumn("_p", F.explode(F.sequence(F.lit(1), n)))
+            .withColumn("_l", F.explode(F.array(*[F.lit(x) for x in lengths])))
+            .where(F.col("_p") + F.col("_l") - 1 <= n)
+            .withColumn("_sub", F.substring("_seg_text", F.col("_p"), F.col("_l")))
+        )
+        hit = cand.join(F.broadcast(terms), cand["_sub"] == terms["_term"], "left").where(
+            F.col("_term").isNotNull() | ((F.col("_p") == 1) & (F.col("_l") == F.lit(lengths[0])))
         )
-        hit = cand.join(F.broadcast(terms), cand["_sub"] == terms["_term"], "left")
         # Both aggregations group by a superset of the text key, so they reuse
-        # the partitioning of the distinct texts instead of shuffling again.
+        # the text partitioning instead of shuffling again.
         per_pos = hit.groupBy("_seg_text", "_seg_w", "_p").agg(
             F.max(F.when(F.col("_term").isNotNull(), F.col("_l"))).alias("_m")
         )
@@ -112,11 +116,13 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", wei
                 F.collect_list(F.when(F.col("_m").isNotNull(), F.struct("_p", "_m")))
             ).alias("_matches")
         )
+        # Texts shorter than the shortest term have no candidate at all.
+        short = base.where(n < F.lit(lengths[0])).withColumn("_matches", F.create_map().cast("map<int,int>"))
+        per_text = per_text.unionByName(short)
     else:
         per_text = base.withColumn("_matches", F.create_map().cast("map<int,int>"))
 
-    per_text = per_text.withColumn("_seg_chars", chars).withColumn("_seg_n", F.size("_seg_chars"))
-    toks = _walk(F.col("_seg_chars"), F.col("_seg_n"), F.col("_matches"))
+    toks = _walk(F.col("_seg_text"), F.length("_seg_text"), F.col("_matches"))
     return per_text.select(
         F.col("_seg_text").alias(text_col),
         F.col("_seg_w").alias(weight_col),
