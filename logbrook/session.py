@@ -8,6 +8,7 @@ cluster every executor sees the same shared storage.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import uuid
 
@@ -45,6 +46,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the duration of a block, then restore it."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def yesterday() -> str:
     """The day before today (UTC) as yyyy-MM-dd, the default report day."""
     return (_dt.datetime.now(_dt.timezone.utc).date() - _dt.timedelta(days=1)).isoformat()

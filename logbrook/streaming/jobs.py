@@ -208,6 +208,26 @@ def search_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(base + "/out").select("value")
 
 
+def start_order_etl(records: DataFrame, ranges: DataFrame, checkpoint: str, *, servers: str | None = None,
+                    topic_name: str = "orders-etl", folder: str | None = None,
+                    trigger: dict | None = None):
+    """Start the order ETL on a record stream (Kafka or a dump folder).
+
+    Output goes to a Kafka topic (``servers``) or, without one, is appended
+    to ``folder`` in the same key/value layout. The checkpoint records the
+    offsets of each batch, so a restart resumes after the last committed
+    batch; within a topic partition messages keep their order. Pair it with
+    :func:`logbrook.streaming.runner.await_stop_signal` for a graceful stop.
+    """
+    out = transforms.open_orders_json(parsers.order_records(broker.topic(records, "order-events")), ranges)
+    if servers:
+        w = broker.kafka_writer(out, servers, topic_name).option("checkpointLocation", checkpoint)
+        if trigger:
+            w = w.trigger(**trigger)
+        return w.start()
+    return runner.start(out, checkpoint, "append", fmt="parquet", path=folder, trigger=trigger)
+
+
 def order_etl_job(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Open orders with region, as key and JSON value, appended to an output topic folder."""
     ranges = read_table(spark, data_dir, "ip_ranges")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logbrook.functions.text import field, split_fields, tokens
+from logbrook.functions.timefmt import parse_compact_millis, parse_timestamp
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
@@ -62,9 +63,7 @@ def search_records(msgs: DataFrame) -> DataFrame:
     leaves it null and keeps the row.
     """
     f = search_fields(msgs)
-    t = field(F.col("_f"), 3)
-    dotted = F.concat(F.substring(t, 1, 14), F.lit("."), F.substring(t, 15, 3))
-    ts = F.when(t.rlike(r"^[0-9]{17}$"), F.try_to_timestamp(dotted, F.lit("yyyyMMddHHmmss.SSS")))
+    ts = parse_compact_millis(field(F.col("_f"), 3))
     return f.select(
         "partition", "offset",
         field(F.col("_f"), 1).alias("session_id"),
@@ -148,7 +147,7 @@ def user_events(msgs: DataFrame) -> DataFrame:
 def timed_words(msgs: DataFrame) -> DataFrame:
     """event_time, word from 'yyyy-MM-dd HH:mm:ss,words' (trailing commas dropped)."""
     f = split_fields(F.col("text"), ",", drop_trailing_separators=True)
-    ts = F.try_to_timestamp(field(f, 1), F.lit("yyyy-MM-dd HH:mm:ss"))
+    ts = parse_timestamp(field(f, 1), "yyyy-MM-dd HH:mm:ss")
     return (
         msgs.select(F.size(f).alias("_n"), ts.alias("event_time"), field(f, 2).alias("_words"))
         .where((F.col("_n") == 2) & F.col("event_time").isNotNull())

@@ -75,9 +75,12 @@ def wait_for_batches(q: StreamingQuery, n: int, timeout_s: float = 120.0) -> Non
     raise TimeoutError(f"query did not complete {n} batches in {timeout_s} s")
 
 
-def await_stop_signal(q: StreamingQuery, marker: str, poll_s: float = 10.0) -> None:
-    """Stop ``q`` gracefully once the file ``marker`` exists (on any Hadoop file system)."""
-    spark = q.sparkSession
+def await_stop_signal(spark: SparkSession, q: StreamingQuery, marker: str, poll_s: float = 10.0) -> None:
+    """Stop ``q`` gracefully once the file ``marker`` exists (on any Hadoop file system).
+
+    ``stop`` lets the running batch finish its commit, so a restart from the
+    checkpoint neither skips nor repeats committed batches.
+    """
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(marker)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -88,6 +91,27 @@ def await_stop_signal(q: StreamingQuery, marker: str, poll_s: float = 10.0) -> N
         q.awaitTermination(poll_s)
 
 
+def console_query(stream: DataFrame, output_mode: str = "update", rows: int = 20,
+                  checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of each batch's output (append, update or complete)."""
+    w = stream.writeStream.outputMode(output_mode).format("console").option("numRows", rows).option(
+        "truncate", "false")
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def memory_query(stream: DataFrame, name: str, output_mode: str = "append",
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Keep the output in a driver-side table named ``name``; for tests and small demos only."""
+    w = stream.writeStream.outputMode(output_mode).format("memory").queryName(name)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
 # ---------------------------------------------------------------- per-batch sinks
 
 def snapshot_writer(folder: str) -> Callable[[DataFrame, int], None]:

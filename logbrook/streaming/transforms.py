@@ -39,9 +39,30 @@ def window_word_counts(words: DataFrame, size: str = "10 seconds", slide: str =
     )
 
 
+def first_events(events: DataFrame, keys=("userID", "eventType"), watermark: tuple[str, str] | None = None) -> DataFrame:
+    """The first event of every key, whole rows kept.
+
+    State holds every key seen (no expiry) unless ``watermark`` = (column,
+    delay) is given, which retires keys older than the watermark. Every row
+    is shuffled by key before the state lookup, so use it when the rows
+    themselves are needed downstream.
+    """
+    if watermark:
+        events = events.withWatermark(*watermark)
+        return events.dropDuplicatesWithinWatermark(list(keys))
+    return events.dropDuplicates(list(keys))
+
+
 def first_events_count(events: DataFrame, keys=("userID", "eventType")) -> DataFrame:
-    """Keep the first event per key (state without expiry), then count per key."""
-    return events.dropDuplicates(list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    """Keep the first event per key, then count per key, so every count is 1.
+
+    Only the keys reach the output, so the deduplication is written as an
+    aggregate over the keys: its state holds each key once (no expiry, like
+    the deduplication state) and each task combines its rows before the
+    shuffle, so a key carrying a third of the stream costs one row per task
+    instead of moving all its events.
+    """
+    return events.groupBy(*keys).agg(F.least(F.count(F.lit(1)), F.lit(1)).cast("bigint").alias("count"))
 
 
 def device_stats(readings: DataFrame, threshold: float = 30) -> DataFrame:
@@ -95,12 +116,15 @@ def open_orders_json(orders: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def order_totals_by_region(orders: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Running order count and money: overall, per province and per (province, city).
+    """Running count and money of new orders: overall, per province and per (province, city).
 
-    Each order is expanded to its three scopes before one aggregation, so
-    all levels share one state store and one shuffle.
+    An order counts once, when it first appears open (status 0): later
+    status changes and redelivered copies are dropped by orderId. Each order
+    is then expanded to its three scopes before one aggregation, so all
+    levels share one state store and one shuffle.
     """
-    kept = orders.where(F.col("orderId").isNotNull())
+    kept = (orders.where(F.col("orderId").isNotNull() & (F.col("orderStatus") == 0))
+            .dropDuplicates(["orderId"]))
     enriched = attach_region(kept, ranges, "ip").withColumn(
         "_money", F.col("orderMoney").try_cast("decimal(38,2)")
     )
@@ -120,6 +144,12 @@ def order_totals_by_region(orders: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def rate_stream(spark: SparkSession, rows_per_second: int = 10, partitions: int = 2) -> DataFrame:
+    """Spark's built-in generator: (timestamp, value) rows at a fixed rate."""
+    return (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second)
+            .option("numPartitions", partitions).load())
+
+
 def offset_ranges(records: DataFrame) -> DataFrame:
     """Per topic partition: smallest offset, largest + 1 (exclusive) and count."""
     return records.groupBy("topic", "partition").agg(
