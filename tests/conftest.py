@@ -38,9 +38,10 @@ def spark():
     yield s
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf001(request) -> str:
+    """The sf0.01 tables, and their odd-rows copy (nulls, repeats, repeated keys)."""
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="session")
