@@ -116,3 +116,26 @@ SELECT sessionid, requestdate, ip, requestmode, processnode, iseffective, isbill
   useragent, province, city, {REPORT_DAY_SQL} AS date_str
 FROM enriched
 """
+
+TOP_ADDRESSES_SQL = f"""
+WITH enriched AS ({ENRICHED_AD_LOG_SQL}),
+t AS (SELECT count(*) AS total FROM ad_log),
+a AS (
+  SELECT _t AS ip, count(*) AS requests FROM (
+    SELECT regexp_replace(ip, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g') AS _t FROM ad_log
+  ) WHERE length(_t) > 0 GROUP BY _t ORDER BY requests DESC, ip LIMIT 10
+),
+r AS (SELECT DISTINCT ip, province, city FROM (
+  SELECT regexp_replace(ip, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g') AS ip, province, city FROM enriched))
+SELECT {REPORT_DAY_SQL} AS report_date, a.ip, a.requests,
+  CAST((a.requests * 20000 + t.total) // (2 * t.total) AS DOUBLE) / 10000 AS share, r.province, r.city
+FROM a, t, r WHERE r.ip = a.ip
+"""
+
+HOURLY_REQUESTS_SQL = f"""
+SELECT {REPORT_DAY_SQL} AS report_date, substring(requestdate, 12, 2) AS hour,
+  count(*) FILTER (WHERE requestmode = 1) AS requests,
+  count(*) FILTER (WHERE requestmode = 2) AS impressions,
+  count(*) FILTER (WHERE requestmode = 3) AS clicks
+FROM ad_log GROUP BY 2
+"""

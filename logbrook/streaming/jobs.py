@@ -113,6 +113,14 @@ def keyword_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_updates(totals, run_dir(spark, "stream_keyword_updates"), ["keyword"], _parallelism(spark))
 
 
+def keyword_region_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete mode: searches per (province, keyword) after each batch."""
+    ranges = read_table(spark, data_dir, "ip_ranges")
+    totals = transforms.keyword_region_totals(topic_stream(spark, data_dir, "search-log"), ranges)
+    return _run_snapshot(totals, run_dir(spark, "stream_keyword_region_totals"), "keyword_region_totals",
+                         _parallelism(spark))
+
+
 def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 3,
                           interval: str = "5 seconds") -> DataFrame:
     """Keyword totals as a named query with a fixed trigger, stopped after its

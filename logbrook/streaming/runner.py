@@ -11,7 +11,7 @@ import contextlib
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -143,6 +143,11 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
 
 
 def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """The last emitted row of every key in an update log."""
-    w = Window.partitionBy(*keys).orderBy(F.desc(order))
-    return updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", order)
+    """The last emitted row of every key in an update log.
+
+    An aggregate (``max_by``) rather than a window, so each task keeps one
+    row per key before the shuffle however often a key was updated.
+    """
+    values = [c for c in updates.columns if c not in keys and c != order]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -98,3 +98,21 @@ SELECT array_to_string(f, ',') || ',' || coalesce(split_part(r.region, '|', 3),
   || ',' || coalesce(split_part(r.region, '|', 4), 'unknown') AS value
 FROM n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_start AND r.ip_end
 """
+
+KEYWORD_REGION_TOTALS_SQL = rf"""
+WITH f AS (SELECT string_split(regexp_replace(text, ',+$', ''), ',') AS f FROM {_TOPIC.format(t='search-log')}),
+k AS (SELECT f[4] AS keyword, regexp_replace(f[2], '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') AS _t
+      FROM f WHERE len(f) = 4),
+n AS (
+  SELECT keyword,
+    CASE WHEN regexp_full_match(_t, '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+')
+          AND TRY_CAST(split_part(_t, '.', 1) AS BIGINT) <= 255 AND TRY_CAST(split_part(_t, '.', 2) AS BIGINT) <= 255
+          AND TRY_CAST(split_part(_t, '.', 3) AS BIGINT) <= 255 AND TRY_CAST(split_part(_t, '.', 4) AS BIGINT) <= 255
+    THEN TRY_CAST(split_part(_t, '.', 1) AS BIGINT) * 16777216 + TRY_CAST(split_part(_t, '.', 2) AS BIGINT) * 65536
+       + TRY_CAST(split_part(_t, '.', 3) AS BIGINT) * 256 + TRY_CAST(split_part(_t, '.', 4) AS BIGINT) END AS ipn
+  FROM k
+)
+SELECT coalesce(split_part(r.region, '|', 3), 'unknown') AS province, keyword, count(*) AS total
+FROM n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_start AND r.ip_end
+GROUP BY 1, 2
+"""

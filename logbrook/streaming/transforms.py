@@ -17,6 +17,19 @@ def keyword_totals(search: DataFrame) -> DataFrame:
     return parsers.search_fields(search).groupBy(kw.alias("keyword")).agg(F.count(F.lit(1)).alias("total"))
 
 
+def keyword_region_totals(search: DataFrame, ranges: DataFrame) -> DataFrame:
+    """province, keyword, total: running searches per keyword and province.
+
+    The address is resolved with the broadcast range lookup before the
+    aggregation, so the stream is shuffled once, already reduced per task.
+    """
+    f = parsers.search_fields(search).select(
+        F.try_element_at("_f", F.lit(2)).alias("ip"), F.try_element_at("_f", F.lit(4)).alias("keyword")
+    )
+    return (attach_region(f, ranges, "ip", ("province",))
+            .groupBy("province", "keyword").agg(F.count(F.lit(1)).alias("total")))
+
+
 def running_word_count(lines: DataFrame, col: str = "value") -> DataFrame:
     """word, count over all lines seen so far."""
     words = lines.select(F.explode(tokens(col)).alias("word"))
