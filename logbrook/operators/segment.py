@@ -64,6 +64,21 @@ def _walk(text, n, matches):
     return F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), init, merge, finish)
 
 
+def _stage_width(texts: DataFrame, bytes_per_task: int = 4 << 20) -> int:
+    """Tasks for the segmentation stage: one per ``bytes_per_task`` of distinct
+    texts by Catalyst's size estimate, at least the cluster's cores and at
+    most the session's shuffle partitions."""
+    spark = texts.sparkSession
+    upper = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sc = getattr(spark, "sparkContext", None)
+    lower = sc.defaultParallelism if sc is not None else 1
+    try:
+        size = int(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return upper
+    return max(lower, min(upper, size // bytes_per_task + 1))
+
+
 def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", weight_col: str = "weight",
             term_col: str = "term", broadcast_rows: int = 5_000_000,
             partitions: int | None = None) -> DataFrame:
@@ -72,7 +87,7 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", wei
     ``texts`` should hold each text once (with its weight), so the work
     grows with distinct texts rather than with log rows. Empty texts give
     no tokens. ``partitions`` sets the width of the segmentation stage
-    (default: the session's shuffle partitions).
+    (default: from the estimated size of ``texts``).
     """
     terms = dictionary.select(F.col(term_col).alias("_term")).where(
         F.col("_term").isNotNull() & (F.length("_term") > 0)
@@ -83,9 +98,9 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", wei
     lengths = sorted(stats["lens"] or [])
 
     # Each text expands to (positions x term lengths) candidates, far more
-    # work than its shuffle size suggests, so the width is fixed here rather
+    # work than its shuffle size suggests, so the width is set here rather
     # than left to adaptive coalescing (which would merge it into few tasks).
-    width = partitions or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = partitions or _stage_width(texts)
     base = (
         texts.select(F.col(text_col).alias("_seg_text"), F.col(weight_col).alias("_seg_w"))
         .where(F.length("_seg_text") > 0)
