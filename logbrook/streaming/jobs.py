@@ -22,8 +22,11 @@ DUMP = "broker_messages.parquet"
 
 
 def _parallelism(spark: SparkSession) -> int:
+    """State partitions for a new stateful query: the cluster's cores, at most
+    the session's shuffle partitions (each partition keeps its own state store)."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sc = getattr(spark, "sparkContext", None)
-    return sc.defaultParallelism if sc is not None else 8
+    return min(sc.defaultParallelism, shuffle) if sc is not None else shuffle
 
 
 def records_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -69,7 +72,7 @@ def _run_snapshot(stream: DataFrame, base: str, name: str, partitions: int) -> D
     spark = stream.sparkSession
     runner.run_available(stream, base + "/checkpoint", "complete", name=None,
                          foreach_batch=runner.snapshot_writer(base + "/out"), partitions=partitions)
-    return spark.read.parquet(base + "/out")
+    return runner.read_snapshot(spark, base + "/out")
 
 
 def _run_updates(stream: DataFrame, base: str, keys: list[str], partitions: int) -> DataFrame:
@@ -146,7 +149,7 @@ def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 3,
     q = query()
     q.processAllAvailable()
     q.stop()
-    return spark.read.parquet(out)
+    return runner.read_snapshot(spark, out)
 
 
 # ---------------------------------------------------------------- other topics
@@ -367,11 +370,11 @@ def socket_word_count_job(spark: SparkSession, data_dir: str, rows: int = 20) ->
 
     def show(batch: DataFrame, batch_id: int) -> None:
         snapshot(batch, batch_id)
-        spark.read.parquet(base + "/out").orderBy(F.desc("count"), "word").show(rows, truncate=False)
+        runner.read_snapshot(spark, base + "/out").orderBy(F.desc("count"), "word").show(rows, truncate=False)
 
     runner.run_available(counts, base + "/checkpoint", "complete", foreach_batch=show,
                          partitions=_parallelism(spark))
-    return spark.read.parquet(base + "/out")
+    return runner.read_snapshot(spark, base + "/out")
 
 
 def word_count_upsert_job(spark: SparkSession, data_dir: str, url: str | None = None,

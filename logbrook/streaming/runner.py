@@ -114,15 +114,52 @@ def memory_query(stream: DataFrame, name: str, output_mode: str = "append",
 
 # ---------------------------------------------------------------- per-batch sinks
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def snapshot_writer(folder: str) -> Callable[[DataFrame, int], None]:
-    """Each batch replaces ``folder`` with the batch's rows (complete-mode tables)."""
+    """Each batch writes a full snapshot to ``folder/batch_id=N`` (complete-mode tables).
+
+    A snapshot is never overwritten in place, so readers always find a
+    complete one (:func:`read_snapshot` takes the newest with a success
+    marker); a replayed batch rewrites only its own version. Versions this
+    writer wrote earlier are removed once a newer one is committed.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(folder)
+        target = f"{folder}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        spark = batch.sparkSession
+        for old in [w for w in written if w != target]:
+            path, fs = _fs(spark, old)
+            fs.delete(path, True)
+            written.remove(old)
+        if target not in written:
+            written.append(target)
 
     return write
 
 
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest committed snapshot written by :func:`snapshot_writer`."""
+    path, fs = _fs(spark, folder)
+    best = None
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch_id="):
+            n = int(name.split("=", 1)[1])
+            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            if done and (best is None or n > best):
+                best = n
+    if best is None:
+        raise FileNotFoundError(f"no committed snapshot under {folder}")
+    return spark.read.parquet(f"{folder}/batch_id={best}")
+
+
 def batch_partition_writer(folder: str, skip_empty: bool = True) -> Callable[[DataFrame, int], None]:
     """Each batch writes its rows to ``folder/batch_id=N`` (replaced on replay)."""
 
