@@ -10,12 +10,12 @@ Rule, applied left to right to each lower-cased text:
 
 Plan: the caller supplies distinct texts with a weight (how many rows carry
 each). Every (position, term length) substring is looked up in the
-dictionary with a broadcast join; the longest match per position is kept;
+dictionary with a broadcast join (a shuffle join beyond ``broadcast_rows``
+terms); the longest match per position is kept;
 the left-to-right walk then runs as a SQL ``aggregate`` over the positions,
 inside generated code. Candidates stay partitioned by text from the
 distinct step onward, so the per-position and per-text aggregations add no
-shuffle. The dictionary is checked against ``broadcast_rows`` before it is
-broadcast.
+shuffle. The dictionary size is counted before anything is broadcast.
 """
 
 from __future__ import annotations
@@ -27,10 +27,6 @@ LETTER_OR_DIGIT = r"^[\p{L}\p{Nd}]$"
 WHITE_SPACE = r"^\s$"
 
 
-class DictionaryTooLargeError(ValueError):
-    """The dictionary exceeds the size allowed for broadcasting."""
-
-
 def _walk(text, n, matches):
     """Token array of one text from its position -> longest-match-length map."""
     empty = F.array().cast("array<string>")
@@ -80,7 +76,7 @@ def _stage_width(texts: DataFrame, bytes_per_task: int = 4 << 20) -> int:
 
 
 def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", weight_col: str = "weight",
-            term_col: str = "term", broadcast_rows: int = 5_000_000,
+            term_col: str = "term", broadcast_rows: int = 1_000_000,
             partitions: int | None = None) -> DataFrame:
     """Split each text into tokens: one row per (text, weight, token occurrence).
 
@@ -93,8 +89,7 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", wei
         F.col("_term").isNotNull() & (F.length("_term") > 0)
     )
     stats = terms.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.length("_term")).alias("lens")).first()
-    if stats["n"] > broadcast_rows:
-        raise DictionaryTooLargeError(f"{stats['n']} terms exceed the broadcast limit {broadcast_rows}")
+    small = stats["n"] <= broadcast_rows
     lengths = sorted(stats["lens"] or [])
 
     # Each text expands to (positions x term lengths) candidates, far more
@@ -118,7 +113,11 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", wei
             .where(F.col("_p") + F.col("_l") - 1 <= n)
             .withColumn("_sub", F.substring("_seg_text", F.col("_p"), F.col("_l")))
         )
-        hit = cand.join(F.broadcast(terms), cand["_sub"] == terms["_term"], "left").where(
+        # A dictionary within the bound is broadcast; a larger one is joined
+        # with a shuffle on the substring, which adaptive execution splits if
+        # one substring is hot.
+        right = F.broadcast(terms) if small else terms
+        hit = cand.join(right, cand["_sub"] == terms["_term"], "left").where(
             F.col("_term").isNotNull() | ((F.col("_p") == 1) & (F.col("_l") == F.lit(lengths[0])))
         )
         # Both aggregations group by a superset of the text key, so they reuse

@@ -124,7 +124,7 @@ def keyword_region_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          _parallelism(spark))
 
 
-def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 3,
+def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 2,
                           interval: str = "5 seconds") -> DataFrame:
     """Keyword totals as a named query with a fixed trigger, stopped after its
     first batch and restarted from the same checkpoint."""
@@ -239,8 +239,12 @@ def start_order_etl(records: DataFrame, ranges: DataFrame, checkpoint: str, *, s
     return runner.start(out, checkpoint, "append", fmt="parquet", path=folder, trigger=trigger)
 
 
-def order_etl_job(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Open orders with region, as key and JSON value, appended to an output topic folder."""
+def order_etl_job(spark: SparkSession, data_dir: str, max_files: int | None = 1) -> DataFrame:
+    """Open orders with region, as key and JSON value, appended to an output topic folder.
+
+    ``max_files`` caps each batch (the dump counterpart of Kafka's
+    ``maxOffsetsPerTrigger``).
+    """
     ranges = read_table(spark, data_dir, "ip_ranges")
     orders = parsers.order_records(topic_stream(spark, data_dir, "order-events", max_files))
     out = transforms.open_orders_json(orders, ranges)

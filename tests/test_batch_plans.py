@@ -120,6 +120,24 @@ def test_segmentation_rules(spark):
     assert got["q"] == ["q"]
 
 
+def test_segmentation_without_broadcast_matches(spark, sf001):
+    from logbrook.plans import search as srch
+
+    clicks = srch.parse_clicks(spark.read.parquet(sf001 + "/click_log.parquet"))[0]
+    dictionary = spark.read.parquet(sf001 + "/term_dictionary.parquet")
+    weights = srch.query_weights(clicks)
+    from logbrook.session import session_conf
+
+    small = segment(weights, dictionary, "text", "weight", "term")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    expected = rows_of(small.groupBy("token").count())
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        shuffled = segment(weights, dictionary, "text", "weight", "term", broadcast_rows=10)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert_same_rows(rows_of(shuffled.groupBy("token").count()), expected)
+
+
 def test_search_parse_drops_malformed(spark):
     # Made-up click lines: well formed, five fields, query with a space, bad rank, blank.
     lines = spark.createDataFrame(
