@@ -283,6 +283,19 @@ def order_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_documents(stored).select(*STORE_FIELDS)
 
 
+def document_store_writer(target: str, id_col: str = "orderId", fmt: str = "es",
+                          options: dict | None = None):
+    """A per-batch action upserting the batch's newest document per id into a
+    document store through its Spark connector (``fmt``, e.g. Elasticsearch's
+    ``es`` with the id as the document id), for use with ``foreachBatch``."""
+    opts = {"es.mapping.id": id_col, "es.write.operation": "upsert", **(options or {})}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest_documents(batch).write.format(fmt).options(**opts).mode("append").save(target)
+
+    return write
+
+
 def latest_documents(docs: DataFrame) -> DataFrame:
     """One document per orderId: the one with the greatest (timestamp, partition, offset)."""
     order = F.struct("timestamp", "partition", "offset")

@@ -226,3 +226,36 @@ def test_device_signal_forms(spark):
     fields = parsers.device_fields(msgs.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)))
     sig = [r.signal for r in fields.collect()]
     assert sig[:5] == ["40", "35.5", "30.01", None, "high"] and sig[5] is None
+
+
+def test_order_etl_restart_keeps_partition_order(spark, sf0001, scratch):
+    from logbrook.sources import broker
+    from logbrook.streaming.replay import split_dump
+
+    orders = broker.read_dump(spark, sf0001 + "/broker_messages.parquet").where("topic = 'order-events'")
+    pattern = split_dump(orders, scratch + "/in", 3)
+    ranges = spark.read.parquet(sf0001 + "/ip_ranges.parquet")
+
+    def start():
+        return jobs.start_order_etl(broker.dump_stream(spark, pattern, max_files_per_trigger=1), ranges,
+                                    scratch + "/cp", folder=scratch + "/out", trigger={"processingTime": "1 second"})
+
+    q = start()
+    runner.wait_for_batches(q, 1)
+    q.stop()
+    q = start()
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(scratch + "/out")
+    uninterrupted = transforms.open_orders_json(parsers.order_records(broker.topic(orders, "order-events")), ranges)
+    assert sorted(map(tuple, got.select("key", "value").collect())) == sorted(
+        map(tuple, uninterrupted.select("key", "value").collect()))
+    # Each file holds a later time range, so within a partition the output of
+    # later batches never carries smaller offsets.
+    per_file = got.withColumn("_file", F.input_file_name()).groupBy("partition", "_file").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.min("timestamp").alias("t")).collect()
+    by_part = {}
+    for r in sorted(per_file, key=lambda r: r.t):
+        by_part.setdefault(r.partition, []).append((r.lo, r.hi))
+    for ranges_ in by_part.values():
+        assert all(a[1] < b[0] for a, b in zip(ranges_, ranges_[1:]))
