@@ -150,3 +150,19 @@ def test_search_parse_drops_malformed(spark):
     got = sorted((r.user_id, r.query_words, r.result_rank) for r in clicks.collect())
     assert got == [("u1", "abc", 1), ("u2", "", 3)]
     assert obs.get["dropped"] == 4
+
+
+def test_parsers_can_fail_on_malformed_lines(spark):
+    import pytest
+
+    # Made-up lines: one good, one malformed, for each parser.
+    ratings_lines = spark.createDataFrame([("1\t2\t3.5\t100",), ("1\t2\tNA\t100",)], "value string")
+    good, _ = ratings.parse_ratings(ratings_lines.limit(1), malformed="fail")
+    assert good.count() == 1
+    bad, _ = ratings.parse_ratings(ratings_lines, malformed="fail")
+    with pytest.raises(Exception, match="malformed rating line"):
+        bad.collect()
+    clicks = spark.createDataFrame([("00:00:01\tu1\t[q]\t1 2\thttp://x.example/a",), ("broken",)], "value string")
+    bad, _ = search.parse_clicks(clicks, malformed="fail")
+    with pytest.raises(Exception, match="malformed click line"):
+        bad.collect()
