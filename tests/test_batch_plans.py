@@ -166,3 +166,28 @@ def test_parsers_can_fail_on_malformed_lines(spark):
     bad, _ = search.parse_clicks(clicks, malformed="fail")
     with pytest.raises(Exception, match="malformed click line"):
         bad.collect()
+
+
+def test_small_known_answers(spark):
+    from logbrook.operators import aggregate as agg
+
+    nums = spark.range(1, 11).withColumnRenamed("id", "v")
+    r = agg.global_reduce(nums, "v").first()
+    assert (r.total, r.n) == (55, 10)
+    assert [x.v for x in agg.top_n_values(nums, "v", 2).collect()] == [9, 10]
+
+    # Made-up employees 101-104 and two departments.
+    emps = spark.createDataFrame([(101, "a"), (102, "b"), (103, "c"), (104, "d")], "deptno int, ename string")
+    emps = emps.withColumn("emp_id", F.col("deptno").cast("long"))
+    depts = spark.createDataFrame([(101, "sales"), (102, "tech")], "deptno int, dname string")
+    inner = sorted((x.deptno, x.dname) for x in staff.join_departments(emps, depts).collect())
+    assert inner == [(101, "sales"), (102, "tech")]
+    left = sorted((x.deptno, x.dname) for x in staff.join_departments_default(emps, depts).collect())
+    assert left == [(101, "sales"), (102, "tech"), (103, "no"), (104, "no")]
+
+    pairs = spark.createDataFrame([("spark", 2), ("spark", 4), ("hive", 3), ("hdfs", 3), ("sql", None)],
+                                  "word string, n int")
+    got = {x.word: x.total for x in agg.sum_by_key(pairs, ["word"], "n").collect()}
+    assert got == {"spark": 6, "hive": 3, "hdfs": 3, "sql": None}
+    lists = {x.word: (x.values, x.total) for x in agg.group_values(pairs, ["word"], "n").collect()}
+    assert lists["spark"] == ([2, 4], 6.0) and lists["sql"] == ([], 0.0)
