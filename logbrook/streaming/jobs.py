@@ -172,6 +172,13 @@ def device_stats_sql_job(spark: SparkSession, data_dir: str, threshold: float =
     return _run_snapshot(stats, run_dir(spark, "stream_device_stats_sql"), "device_stats_sql", _parallelism(spark))
 
 
+def station_call_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete mode: hourly call outcomes and successful talk time per station."""
+    calls = parsers.call_records(topic_stream(spark, data_dir, "station-log"))
+    stats = transforms.station_call_stats(calls)
+    return _run_snapshot(stats, run_dir(spark, "stream_station_call_stats"), "station_calls", _parallelism(spark))
+
+
 def call_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful calls forwarded unchanged to an output topic (a dump folder here)."""
     kept = parsers.successful_calls(topic_stream(spark, data_dir, "station-log"))

@@ -116,3 +116,13 @@ SELECT coalesce(split_part(r.region, '|', 3), 'unknown') AS province, keyword, c
 FROM n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_start AND r.ip_end
 GROUP BY 1, 2
 """
+
+STATION_CALL_STATS_SQL = f"""
+WITH c AS ({CALL_RECORDS_SQL})
+SELECT time_bucket(INTERVAL 1 HOUR, call_time) AS window_start,
+  time_bucket(INTERVAL 1 HOUR, call_time) + INTERVAL 1 HOUR AS window_end, station_id,
+  count(*) AS calls, count(*) FILTER (WHERE lower(status) = 'success') AS successful,
+  count(*) FILTER (WHERE lower(status) <> 'success') AS unsuccessful,
+  CAST(coalesce(sum(duration_ms) FILTER (WHERE lower(status) = 'success'), 0) AS BIGINT) AS success_duration_ms
+FROM c GROUP BY 1, 2, 3
+"""

@@ -30,6 +30,21 @@ def keyword_region_totals(search: DataFrame, ranges: DataFrame) -> DataFrame:
             .groupBy("province", "keyword").agg(F.count(F.lit(1)).alias("total")))
 
 
+def station_call_stats(calls: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Per station and event-time window: calls, successful calls, other
+    outcomes and the total duration of successful calls (status compared
+    case-insensitively)."""
+    ok = F.lower("status") == "success"
+    return (
+        calls.groupBy(F.window("call_time", size).alias("w"), "station_id")
+        .agg(F.count(F.lit(1)).alias("calls"), F.count_if(ok).alias("successful"),
+             F.count_if(~ok).alias("unsuccessful"),
+             F.coalesce(F.sum(F.when(ok, F.col("duration_ms"))), F.lit(0)).alias("success_duration_ms"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "station_id",
+                "calls", "successful", "unsuccessful", "success_duration_ms")
+    )
+
+
 def running_word_count(lines: DataFrame, col: str = "value") -> DataFrame:
     """word, count over all lines seen so far."""
     words = lines.select(F.explode(tokens(col)).alias("word"))
