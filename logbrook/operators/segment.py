@@ -20,23 +20,30 @@ shuffle. The dictionary size is counted before anything is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LETTER_OR_DIGIT = r"^[\p{L}\p{Nd}]$"
-WHITE_SPACE = r"^\s$"
 
 
-def _walk(text, n, matches):
-    """Token array of one text from its position -> longest-match-length map."""
+def char_classes(text) -> Column:
+    """A same-length class string: 'a' for a letter or digit, ' ' for white
+    space, 'o' for any other character (one class per code point)."""
+    alnum = F.regexp_replace(text, r"[\p{L}\p{Nd}]", "a")
+    spaced = F.regexp_replace(alnum, r"\s", " ")
+    return F.regexp_replace(spaced, r"[^a ]", "o")
+
+
+def _walk(text, classes, n, matches):
+    """Token array of one text from its class string and position -> longest-match-length map."""
     empty = F.array().cast("array<string>")
     init = F.struct(F.lit(1).alias("skip"), F.lit(0).alias("run"), empty.alias("toks"))
 
     def merge(acc, p):
         m = F.coalesce(F.try_element_at(matches, p), F.lit(0))
         char = F.substring(text, p, 1)
-        alnum = char.rlike(LETTER_OR_DIGIT)
-        space = char.rlike(WHITE_SPACE)
+        cls = F.substring(classes, p, 1)
+        alnum = cls == "a"
+        space = cls == " "
         run = acc["run"]
         # An open letter/digit run ends where a term starts or another character comes.
         close = (run > 0) & ((m > 0) | ~alnum)
@@ -136,7 +143,7 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", wei
     else:
         per_text = base.withColumn("_matches", F.create_map().cast("map<int,int>"))
 
-    toks = _walk(F.col("_seg_text"), F.length("_seg_text"), F.col("_matches"))
+    toks = _walk(F.col("_seg_text"), char_classes(F.col("_seg_text")), F.length("_seg_text"), F.col("_matches"))
     return per_text.select(
         F.col("_seg_text").alias(text_col),
         F.col("_seg_w").alias(weight_col),
