@@ -24,9 +24,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    sc = getattr(spark, "sparkContext", None)
+    return sc is not None and sc.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session without the setting (a single machine, as in tests)
+    gets a fresh temporary folder, recorded in the session; on a cluster the
+    setting is required, since only the cluster knows which storage every
+    executor can reach.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and _is_local(spark):
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="logbrook-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage every executor can reach"
