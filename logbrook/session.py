@@ -29,11 +29,14 @@ def _is_local(spark: SparkSession) -> bool:
     return sc is not None and sc.master.startswith("local")
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting (a single machine, as in tests)
-    gets a fresh temporary folder, recorded in the session; on a cluster the
+    A local-mode application without the setting (a single machine, as in
+    tests) gets one fresh temporary folder for its lifetime; on a cluster the
     setting is required, since only the cluster knows which storage every
     executor can reach.
     """
@@ -41,8 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not base and _is_local(spark):
         import tempfile
 
-        base = tempfile.mkdtemp(prefix="logbrook-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        sc = spark.sparkContext
+        base = _LOCAL_DIRS.get(sc.applicationId)
+        if base is None:
+            base = _LOCAL_DIRS[sc.applicationId] = tempfile.mkdtemp(prefix="logbrook-")
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage every executor can reach"

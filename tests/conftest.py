@@ -8,7 +8,6 @@ from __future__ import annotations
 import glob
 import math
 import os
-import tempfile
 from collections import Counter
 
 import duckdb
@@ -32,8 +31,6 @@ def spark():
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
