@@ -166,6 +166,13 @@ def device_stats_job(spark: SparkSession, data_dir: str, threshold: float = 30)
     return _run_snapshot(stats, run_dir(spark, "stream_device_stats"), "device_stats", _parallelism(spark))
 
 
+def device_minute_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete mode: per-minute signal statistics per device type, by reading time."""
+    readings = parsers.device_readings(topic_stream(spark, data_dir, "device-signal"))
+    stats = transforms.device_minute_stats(readings)
+    return _run_snapshot(stats, run_dir(spark, "stream_device_minute_stats"), "device_minutes", _parallelism(spark))
+
+
 def device_stats_sql_job(spark: SparkSession, data_dir: str, threshold: float = 30) -> DataFrame:
     readings = parsers.device_readings(topic_stream(spark, data_dir, "device-signal"))
     stats = transforms.device_stats_sql(spark, readings, "device_readings", threshold)

@@ -109,13 +109,16 @@ def device_fields(msgs: DataFrame) -> DataFrame:
 
 
 def device_readings(msgs: DataFrame) -> DataFrame:
-    """deviceType, device and a numeric signal; invalid JSON and non-numeric signals dropped."""
+    """deviceType, device, a numeric signal and the reading time (epoch ms,
+    null when not a whole number); invalid JSON and non-numeric signals dropped."""
     j = F.from_json("text", DEVICE_SCHEMA)
     return (
         msgs.where(is_json_object(F.col("text")))
         .select(j.alias("j"))
         .select(F.col("j.device").alias("device"), F.col("j.deviceType").alias("deviceType"),
-                F.col("j.signal").try_cast("double").alias("signal"))
+                F.col("j.signal").try_cast("double").alias("signal"),
+                F.when(F.col("j.time").rlike(WHOLE_NUMBER),
+                       F.timestamp_millis(F.col("j.time").try_cast("bigint"))).alias("reading_time"))
         .where(F.col("signal").isNotNull() & ~F.isnan("signal"))
     )
 

@@ -126,3 +126,18 @@ SELECT time_bucket(INTERVAL 1 HOUR, call_time) AS window_start,
   CAST(coalesce(sum(duration_ms) FILTER (WHERE lower(status) = 'success'), 0) AS BIGINT) AS success_duration_ms
 FROM c GROUP BY 1, 2, 3
 """
+
+DEVICE_MINUTE_STATS_SQL = f"""
+WITH r AS (
+  SELECT json_extract_string(j, '$.deviceType') AS deviceType,
+    TRY_CAST(json_extract_string(j, '$.signal') AS DOUBLE) AS signal,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.time'), '[+-]?[0-9]+')
+      THEN epoch_ms(TRY_CAST(json_extract_string(j, '$.time') AS BIGINT)) END AS t
+  FROM (SELECT CASE WHEN {_VALID_OBJECT} THEN text END AS j FROM {_TOPIC.format(t='device-signal')}) WHERE j IS NOT NULL
+)
+SELECT time_bucket(INTERVAL 1 MINUTE, t) AS window_start, time_bucket(INTERVAL 1 MINUTE, t) + INTERVAL 1 MINUTE AS window_end,
+  deviceType, count(*) AS readings,
+  CAST((2 * sum(CAST(round(signal * 100000000) AS HUGEINT)) + 1000000 * count(*)) // (2000000 * count(*)) AS DOUBLE) / 100 AS avg_signal,
+  max(signal) AS max_signal
+FROM r WHERE signal IS NOT NULL AND NOT isnan(signal) AND t IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -102,6 +102,19 @@ def device_stats(readings: DataFrame, threshold: float = 30) -> DataFrame:
     )
 
 
+def device_minute_stats(readings: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Per deviceType and event-time window: readings, mean signal (2
+    decimals, half-up) and largest signal; readings without a time are left out."""
+    return (
+        readings.where(F.col("reading_time").isNotNull())
+        .groupBy(F.window("reading_time", size).alias("w"), "deviceType")
+        .agg(F.count(F.lit(1)).alias("readings"), mean_half_up("signal").alias("avg_signal"),
+             F.max("signal").alias("max_signal"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "deviceType",
+                "readings", "avg_signal", "max_signal")
+    )
+
+
 DEVICE_STATS_SQL_TEXT = """
 SELECT deviceType, count(*) AS count_device,
        CAST(round(avg(CAST(signal AS DECIMAL(30, 8))), 2) AS DOUBLE) AS avg_signal

@@ -35,6 +35,7 @@ def test_stream_jobs_match_sql(spark, sf001):
         (jobs.word_count_upsert_job, text_sql.WORD_COUNT_SQL),
         (jobs.keyword_region_totals_job, sq.KEYWORD_REGION_TOTALS_SQL),
         (jobs.station_call_stats_job, sq.STATION_CALL_STATS_SQL),
+        (jobs.device_minute_stats_job, sq.DEVICE_MINUTE_STATS_SQL),
     ]:
         assert_same_rows(rows_of(job(spark, sf001)), duck(sql, sf001))
 
