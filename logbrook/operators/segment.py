@@ -9,9 +9,10 @@ Rule, applied left to right to each lower-cased text:
 * white space is skipped; any other character is a one-character token.
 
 Plan: the caller supplies distinct texts with a weight (how many rows carry
-each). Every (position, term length) substring is looked up in the
-dictionary with a broadcast join (a shuffle join beyond ``broadcast_rows``
-terms); the longest match per position is kept;
+each). At every position, the two characters found there select the term
+lengths worth trying (a prefix index built from the dictionary); those
+substrings are looked up in the dictionary with a broadcast join (a shuffle
+join beyond ``broadcast_rows`` terms); the longest match per position is kept;
 the left-to-right walk then runs as a SQL ``aggregate`` over the positions,
 inside generated code. Candidates stay partitioned by text from the
 distinct step onward, so the per-position and per-text aggregations add no
@@ -99,47 +100,52 @@ def segment(texts: DataFrame, dictionary: DataFrame, text_col: str = "text", wei
     small = stats["n"] <= broadcast_rows
     lengths = sorted(stats["lens"] or [])
 
-    # Each text expands to (positions x term lengths) candidates, far more
-    # work than its shuffle size suggests, so the width is set here rather
-    # than left to adaptive coalescing (which would merge it into few tasks).
+    # Each text expands into many candidates, far more work than its shuffle
+    # size suggests, so the width is set here rather than left to adaptive
+    # coalescing (which would merge the stage into a few tasks). Hashing on
+    # (text, weight) keeps this exchange even when the input is already
+    # hashed by text alone, and still satisfies the per-text aggregations
+    # below, which group by text and weight, without another shuffle.
     width = partitions or _stage_width(texts)
     base = (
         texts.select(F.col(text_col).alias("_seg_text"), F.col(weight_col).alias("_seg_w"))
         .where(F.length("_seg_text") > 0)
-        .repartition(width, "_seg_text")
+        .repartition(width, "_seg_text", "_seg_w")
     )
     n = F.length("_seg_text")  # characters (code points), as substring counts them
 
     if lengths:
-        # One candidate per (position, term length) that fits, looked up in the
-        # broadcast dictionary; non-matches are dropped before any aggregation,
-        # except one marker row per text so texts without matches survive.
-        cand = (
-            base.withColumn("_p", F.explode(F.sequence(F.lit(1), n)))
-            .withColumn("_l", F.explode(F.array(*[F.lit(x) for x in lengths])))
-            .where(F.col("_p") + F.col("_l") - 1 <= n)
-            .withColumn("_sub", F.substring("_seg_text", F.col("_p"), F.col("_l")))
-        )
-        # A dictionary within the bound is broadcast; a larger one is joined
-        # with a shuffle on the substring, which adaptive execution splits if
-        # one substring is hot.
-        right = F.broadcast(terms) if small else terms
-        hit = cand.join(right, cand["_sub"] == terms["_term"], "left").where(
-            F.col("_term").isNotNull() | ((F.col("_p") == 1) & (F.col("_l") == F.lit(lengths[0])))
+        # Candidates: at each position, only the term lengths that occur among
+        # terms starting with the two characters found there (plus length 1
+        # when the dictionary has one-character terms). Each candidate is
+        # looked up in the dictionary; only matches go on, with one marker
+        # row per text so texts without any match survive.
+        hint = F.broadcast if small else (lambda df: df)
+        by_prefix = (
+            terms.where(F.length("_term") >= 2)
+            .groupBy(F.substring("_term", 1, 2).alias("_pfx"))
+            .agg(F.collect_set(F.length("_term")).alias("_lens"))
         )
-        # Both aggregations group by a superset of the text key, so they reuse
-        # the text partitioning instead of shuffling again.
-        per_pos = hit.groupBy("_seg_text", "_seg_w", "_p").agg(
-            F.max(F.when(F.col("_term").isNotNull(), F.col("_l"))).alias("_m")
+        pos = base.withColumn("_p", F.explode(F.sequence(F.lit(1), n)))
+        multi = (
+            pos.join(hint(by_prefix), F.substring("_seg_text", F.col("_p"), 2) == F.col("_pfx"), "inner")
+            .withColumn("_l", F.explode("_lens"))
+            .where(F.col("_p") + F.col("_l") - 1 <= n)
+            .select("_seg_text", "_seg_w", "_p", "_l")
         )
+        cand = multi
+        if lengths[0] == 1:
+            cand = cand.unionByName(pos.select("_seg_text", "_seg_w", "_p", F.lit(1).alias("_l")))
+        cand = cand.withColumn("_sub", F.substring("_seg_text", F.col("_p"), F.col("_l")))
+        hit = cand.join(hint(terms), cand["_sub"] == terms["_term"], "inner").select(
+            "_seg_text", "_seg_w", "_p", "_l")
+        marker = base.select("_seg_text", "_seg_w", F.lit(1).alias("_p"), F.lit(None).cast("int").alias("_l"))
+        per_pos = hit.unionByName(marker).groupBy("_seg_text", "_seg_w", "_p").agg(F.max("_l").alias("_m"))
         per_text = per_pos.groupBy("_seg_text", "_seg_w").agg(
             F.map_from_entries(
                 F.collect_list(F.when(F.col("_m").isNotNull(), F.struct("_p", "_m")))
             ).alias("_matches")
         )
-        # Texts shorter than the shortest term have no candidate at all.
-        short = base.where(n < F.lit(lengths[0])).withColumn("_matches", F.create_map().cast("map<int,int>"))
-        per_text = per_text.unionByName(short)
     else:
         per_text = base.withColumn("_matches", F.create_map().cast("map<int,int>"))
 
