@@ -13,10 +13,11 @@ each). At every position, the two characters found there select the term
 lengths worth trying (a prefix index built from the dictionary); those
 substrings are looked up in the dictionary with a broadcast join (a shuffle
 join beyond ``broadcast_rows`` terms); the longest match per position is kept;
-the left-to-right walk then runs as a SQL ``aggregate`` over the positions,
-inside generated code. Candidates stay partitioned by text from the
-distinct step onward, so the per-position and per-text aggregations add no
-shuffle. The dictionary size is counted before anything is broadcast.
+the left-to-right walk then runs as a SQL ``aggregate`` over the positions
+on the JVM (no Python), reading a precomputed character-class string.
+Candidates stay partitioned by text from one fixed-width exchange onward,
+so the per-position and per-text aggregations add no shuffle. The
+dictionary size is counted before anything is broadcast.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def char_classes(text) -> Column:
     """A same-length class string: 'a' for a letter or digit, ' ' for white
     space, 'o' for any other character (one class per code point)."""
