@@ -21,7 +21,7 @@ from logbrook.streaming import parsers, runner, transforms
 DUMP = "broker_messages.parquet"
 
 
-def _parallelism(spark: SparkSession) -> int:
+def _state_partitions(spark: SparkSession) -> int:
     """State partitions for a new stateful query: the cluster's cores, at most
     the session's shuffle partitions (each partition keeps its own state store)."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -29,6 +29,21 @@ def _parallelism(spark: SparkSession) -> int:
     return min(sc.defaultParallelism, shuffle) if sc is not None else shuffle
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session for one streaming query: same cluster and settings,
+    its own shuffle width, which a stateful query keeps for its whole life.
+
+    Setting the width on the child leaves the caller's session untouched,
+    so concurrent work in it is not affected.
+    """
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            child.conf.set(key, value)
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions or _state_partitions(spark)))
+    return child
+
+
 def records_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     return broker.dump_stream(spark, data_dir, glob=DUMP, max_files_per_trigger=max_files)
 
@@ -68,22 +83,19 @@ def people_stream(spark: SparkSession, folder: str, sep: str = ";") -> DataFrame
             .csv(folder))
 
 
-def _run_snapshot(stream: DataFrame, base: str, name: str, partitions: int) -> DataFrame:
-    spark = stream.sparkSession
-    runner.run_available(stream, base + "/checkpoint", "complete", name=None,
-                         foreach_batch=runner.snapshot_writer(base + "/out"), partitions=partitions)
+def _run_snapshot(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    runner.run_available(stream, base + "/checkpoint", "complete",
+                         foreach_batch=runner.snapshot_writer(base + "/out"))
     return runner.read_snapshot(spark, base + "/out")
 
 
-def _run_updates(stream: DataFrame, base: str, keys: list[str], partitions: int) -> DataFrame:
-    spark = stream.sparkSession
+def _run_updates(spark: SparkSession, stream: DataFrame, base: str, keys: list[str]) -> DataFrame:
     runner.run_available(stream, base + "/checkpoint", "update",
-                         foreach_batch=runner.batch_partition_writer(base + "/out"), partitions=partitions)
+                         foreach_batch=runner.batch_partition_writer(base + "/out"))
     return runner.latest_per_key(runner.read_batches(spark, base + "/out"), keys)
 
 
-def _run_append(stream: DataFrame, base: str) -> DataFrame:
-    spark = stream.sparkSession
+def _run_append(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
     runner.run_available(stream, base + "/checkpoint", "append", fmt="parquet", path=base + "/out")
     return spark.read.schema(stream.schema).parquet(base + "/out")
 
@@ -106,22 +118,24 @@ def device_json_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete mode: every keyword's total after each batch."""
-    totals = transforms.keyword_totals(topic_stream(spark, data_dir, "search-log"))
-    return _run_snapshot(totals, run_dir(spark, "stream_keyword_totals"), "keyword_totals", _parallelism(spark))
+    ss = stream_session(spark)
+    totals = transforms.keyword_totals(topic_stream(ss, data_dir, "search-log"))
+    return _run_snapshot(spark, totals, run_dir(spark, "stream_keyword_totals"))
 
 
 def keyword_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update mode: each batch emits only keywords seen in it; result is the last total per keyword."""
-    totals = transforms.keyword_totals(topic_stream(spark, data_dir, "search-log"))
-    return _run_updates(totals, run_dir(spark, "stream_keyword_updates"), ["keyword"], _parallelism(spark))
+    ss = stream_session(spark)
+    totals = transforms.keyword_totals(topic_stream(ss, data_dir, "search-log"))
+    return _run_updates(spark, totals, run_dir(spark, "stream_keyword_updates"), ["keyword"])
 
 
 def keyword_region_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete mode: searches per (province, keyword) after each batch."""
-    ranges = read_table(spark, data_dir, "ip_ranges")
-    totals = transforms.keyword_region_totals(topic_stream(spark, data_dir, "search-log"), ranges)
-    return _run_snapshot(totals, run_dir(spark, "stream_keyword_region_totals"), "keyword_region_totals",
-                         _parallelism(spark))
+    ss = stream_session(spark)
+    ranges = read_table(ss, data_dir, "ip_ranges")
+    totals = transforms.keyword_region_totals(topic_stream(ss, data_dir, "search-log"), ranges)
+    return _run_snapshot(spark, totals, run_dir(spark, "stream_keyword_region_totals"))
 
 
 def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 2,
@@ -130,6 +144,7 @@ def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 2,
     first batch and restarted from the same checkpoint."""
     from logbrook.streaming.replay import split_dump
 
+    ss = stream_session(spark)
     base = run_dir(spark, "stream_checkpoint_resume")
     pattern = split_dump(
         broker.read_dump(spark, f"{data_dir.rstrip('/')}/{DUMP}").where(F.col("topic") == "search-log"),
@@ -138,10 +153,9 @@ def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 2,
     checkpoint, out = base + "/checkpoint", base + "/out"
 
     def query():
-        s = broker.topic(broker.dump_stream(spark, pattern, max_files_per_trigger=1), "search-log")
+        s = broker.topic(broker.dump_stream(ss, pattern, max_files_per_trigger=1), "search-log")
         return runner.start(transforms.keyword_totals(s), checkpoint, "complete", name="keyword_totals",
-                            foreach_batch=runner.snapshot_writer(out), trigger={"processingTime": interval},
-                            partitions=_parallelism(spark))
+                            foreach_batch=runner.snapshot_writer(out), trigger={"processingTime": interval})
 
     q = query()
     runner.wait_for_batches(q, 1)
@@ -155,41 +169,46 @@ def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 2,
 # ---------------------------------------------------------------- other topics
 
 def deduplicate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = parsers.user_events(topic_stream(spark, data_dir, "user-events"))
+    ss = stream_session(spark)
+    events = parsers.user_events(topic_stream(ss, data_dir, "user-events"))
     counts = transforms.first_events_count(events)
-    return _run_snapshot(counts, run_dir(spark, "stream_deduplicate"), "dedup", _parallelism(spark))
+    return _run_snapshot(spark, counts, run_dir(spark, "stream_deduplicate"))
 
 
 def device_stats_job(spark: SparkSession, data_dir: str, threshold: float = 30) -> DataFrame:
-    readings = parsers.device_readings(topic_stream(spark, data_dir, "device-signal"))
+    ss = stream_session(spark)
+    readings = parsers.device_readings(topic_stream(ss, data_dir, "device-signal"))
     stats = transforms.device_stats(readings, threshold)
-    return _run_snapshot(stats, run_dir(spark, "stream_device_stats"), "device_stats", _parallelism(spark))
+    return _run_snapshot(spark, stats, run_dir(spark, "stream_device_stats"))
 
 
 def device_minute_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete mode: per-minute signal statistics per device type, by reading time."""
-    readings = parsers.device_readings(topic_stream(spark, data_dir, "device-signal"))
+    ss = stream_session(spark)
+    readings = parsers.device_readings(topic_stream(ss, data_dir, "device-signal"))
     stats = transforms.device_minute_stats(readings)
-    return _run_snapshot(stats, run_dir(spark, "stream_device_minute_stats"), "device_minutes", _parallelism(spark))
+    return _run_snapshot(spark, stats, run_dir(spark, "stream_device_minute_stats"))
 
 
 def device_stats_sql_job(spark: SparkSession, data_dir: str, threshold: float = 30) -> DataFrame:
-    readings = parsers.device_readings(topic_stream(spark, data_dir, "device-signal"))
-    stats = transforms.device_stats_sql(spark, readings, "device_readings", threshold)
-    return _run_snapshot(stats, run_dir(spark, "stream_device_stats_sql"), "device_stats_sql", _parallelism(spark))
+    ss = stream_session(spark)
+    readings = parsers.device_readings(topic_stream(ss, data_dir, "device-signal"))
+    stats = transforms.device_stats_sql(ss, readings, "device_readings", threshold)
+    return _run_snapshot(spark, stats, run_dir(spark, "stream_device_stats_sql"))
 
 
 def station_call_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete mode: hourly call outcomes and successful talk time per station."""
-    calls = parsers.call_records(topic_stream(spark, data_dir, "station-log"))
+    ss = stream_session(spark)
+    calls = parsers.call_records(topic_stream(ss, data_dir, "station-log"))
     stats = transforms.station_call_stats(calls)
-    return _run_snapshot(stats, run_dir(spark, "stream_station_call_stats"), "station_calls", _parallelism(spark))
+    return _run_snapshot(spark, stats, run_dir(spark, "stream_station_call_stats"))
 
 
 def call_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful calls forwarded unchanged to an output topic (a dump folder here)."""
     kept = parsers.successful_calls(topic_stream(spark, data_dir, "station-log"))
-    return _run_append(kept, run_dir(spark, "stream_call_filter"))
+    return _run_append(spark, kept, run_dir(spark, "stream_call_filter"))
 
 
 def start_call_filter_continuous(stream: DataFrame, checkpoint: str, servers: str | None = None,
@@ -216,7 +235,7 @@ def call_filter_continuous_job(spark: SparkSession, data_dir: str) -> DataFrame:
     runs it against a live broker.
     """
     kept = parsers.successful_calls(topic_stream(spark, data_dir, "station-log"))
-    return _run_append(kept, run_dir(spark, "stream_call_filter_continuous"))
+    return _run_append(spark, kept, run_dir(spark, "stream_call_filter_continuous"))
 
 
 def search_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +281,7 @@ def order_etl_job(spark: SparkSession, data_dir: str, max_files: int | None = 1)
     ranges = read_table(spark, data_dir, "ip_ranges")
     orders = parsers.order_records(topic_stream(spark, data_dir, "order-events", max_files))
     out = transforms.open_orders_json(orders, ranges)
-    return _run_append(out, run_dir(spark, "stream_order_etl")).select("key", "value")
+    return _run_append(spark, out, run_dir(spark, "stream_order_etl")).select("key", "value")
 
 
 STORE_FIELDS = ["orderId", "userId", "orderTime", "ip", "orderMoney", "orderStatus", "province", "city"]
@@ -319,10 +338,11 @@ def latest_documents(docs: DataFrame) -> DataFrame:
 
 
 def order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranges = read_table(spark, data_dir, "ip_ranges")
-    orders = parsers.order_records(topic_stream(spark, data_dir, "order-events"))
+    ss = stream_session(spark)
+    ranges = read_table(ss, data_dir, "ip_ranges")
+    orders = parsers.order_records(topic_stream(ss, data_dir, "order-events"))
     totals = transforms.order_totals_by_region(orders, ranges)
-    return _run_snapshot(totals, run_dir(spark, "stream_order_totals"), "order_totals", _parallelism(spark))
+    return _run_snapshot(spark, totals, run_dir(spark, "stream_order_totals"))
 
 
 def offset_ranges_job(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -349,33 +369,36 @@ def offset_ranges_job(spark: SparkSession, data_dir: str, max_files: int | None
 def topic_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
     a = topic_stream(spark, data_dir, "search-log").select("topic", F.col("text").alias("value"))
     b = topic_stream(spark, data_dir, "station-log").select("topic", F.col("text").alias("value"))
-    return _run_append(a.unionByName(b), run_dir(spark, "stream_topic_union"))
+    return _run_append(spark, a.unionByName(b), run_dir(spark, "stream_topic_union"))
 
 
 # ---------------------------------------------------------------- timed words
 
 def sliding_window_job(spark: SparkSession, data_dir: str, size: str = "10 seconds",
                        slide: str = "5 seconds") -> DataFrame:
-    words = parsers.timed_words(topic_stream(spark, data_dir, "word-lines"))
+    ss = stream_session(spark)
+    words = parsers.timed_words(topic_stream(ss, data_dir, "word-lines"))
     counts = transforms.window_word_counts(words, size, slide)
-    out = _run_snapshot(counts, run_dir(spark, "stream_sliding_window"), "windows", _parallelism(spark))
+    out = _run_snapshot(spark, counts, run_dir(spark, "stream_sliding_window"))
     return out.orderBy("window_start", "word")
 
 
 def sliding_window_watermark_job(spark: SparkSession, data_dir: str, size: str = "10 seconds",
                                  slide: str = "5 seconds", watermark: str = "10 minutes") -> DataFrame:
     """Window counts that drop lines older than the watermark; last update per window and word."""
-    words = parsers.timed_words(topic_stream(spark, data_dir, "word-lines"))
+    ss = stream_session(spark)
+    words = parsers.timed_words(topic_stream(ss, data_dir, "word-lines"))
     counts = transforms.window_word_counts(words, size, slide, watermark)
-    return _run_updates(counts, run_dir(spark, "stream_sliding_window_watermark"),
-                        ["window_start", "window_end", "word"], _parallelism(spark))
+    return _run_updates(spark, counts, run_dir(spark, "stream_sliding_window_watermark"),
+                        ["window_start", "window_end", "word"])
 
 
 # ---------------------------------------------------------------- text streams
 
 def word_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = transforms.running_word_count(text_stream(spark, data_dir))
-    return _run_updates(counts, run_dir(spark, "stream_word_count"), ["word"], _parallelism(spark))
+    ss = stream_session(spark)
+    counts = transforms.running_word_count(text_stream(ss, data_dir))
+    return _run_updates(spark, counts, run_dir(spark, "stream_word_count"), ["word"])
 
 
 def batch_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,16 +418,16 @@ def socket_word_count_job(spark: SparkSession, data_dir: str, rows: int = 20) ->
     The line source is a socket in production (:func:`socket_lines`); here
     the text table is replayed as the line stream.
     """
+    ss = stream_session(spark)
     base = run_dir(spark, "stream_socket_word_count")
-    counts = transforms.running_word_count(text_stream(spark, data_dir))
+    counts = transforms.running_word_count(text_stream(ss, data_dir))
     snapshot = runner.snapshot_writer(base + "/out")
 
     def show(batch: DataFrame, batch_id: int) -> None:
         snapshot(batch, batch_id)
         runner.read_snapshot(spark, base + "/out").orderBy(F.desc("count"), "word").show(rows, truncate=False)
 
-    runner.run_available(counts, base + "/checkpoint", "complete", foreach_batch=show,
-                         partitions=_parallelism(spark))
+    runner.run_available(counts, base + "/checkpoint", "complete", foreach_batch=show)
     return runner.read_snapshot(spark, base + "/out")
 
 
@@ -414,12 +437,12 @@ def word_count_upsert_job(spark: SparkSession, data_dir: str, url: str | None =
     from logbrook.sources.jdbc import read_table as read_jdbc
     from logbrook.sources.jdbc import upsert
 
+    ss = stream_session(spark)
     base = run_dir(spark, "stream_word_count_upsert")
     url = url or f"jdbc:derby:{base}/db;create=true"
-    counts = transforms.running_word_count(text_stream(spark, data_dir))
+    counts = transforms.running_word_count(text_stream(ss, data_dir))
     runner.run_available(counts, base + "/checkpoint", "update",
-                         foreach_batch=lambda b, i: upsert(b, url, table, ["word"]),
-                         partitions=_parallelism(spark))
+                         foreach_batch=lambda b, i: upsert(b, url, table, ["word"]))
     return read_jdbc(spark, url, table).select(F.col("word").cast("string"), F.col("count").cast("bigint"))
 
 
@@ -433,22 +456,23 @@ def word_count_overwrite_job(spark: SparkSession, data_dir: str, url: str | None
     from logbrook.sources.jdbc import read_table as read_jdbc
     from logbrook.sources.jdbc import write_table
 
+    ss = stream_session(spark)
     base = run_dir(spark, "stream_word_count_overwrite")
     url = url or f"jdbc:derby:{base}/db;create=true"
-    counts = transforms.running_word_count(text_stream(spark, data_dir))
+    counts = transforms.running_word_count(text_stream(ss, data_dir))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             write_table(batch, url, table, mode="overwrite")
 
-    runner.run_available(counts, base + "/checkpoint", "update", foreach_batch=write,
-                         partitions=_parallelism(spark))
+    runner.run_available(counts, base + "/checkpoint", "update", foreach_batch=write)
     return read_jdbc(spark, url, table).select(F.col("word").cast("string"), F.col("count").cast("bigint"))
 
 
 def hobby_ranking_stream(spark: SparkSession, folder: str, max_age: int = 25) -> DataFrame:
     """Hobby ranking over ';'-separated people files arriving in ``folder``."""
+    ss = stream_session(spark)
     base = run_dir(spark, "hobby_ranking")
-    ranking = transforms.hobby_ranking(people_stream(spark, folder), max_age)
-    out = _run_snapshot(ranking, base, "hobbies", _parallelism(spark))
+    ranking = transforms.hobby_ranking(people_stream(ss, folder), max_age)
+    out = _run_snapshot(spark, ranking, base)
     return out.orderBy(F.desc("count"), "hobby")

@@ -22,7 +22,10 @@ def state_partitions(spark: SparkSession, n: int | None):
 
     A stream keeps the number it started with in its checkpoint, so this
     only matters before the first batch; size it for the state, not the
-    batch.
+    batch. It changes the stream's own session for the moment of the start;
+    build streams in a child session
+    (:func:`logbrook.streaming.jobs.stream_session`) to leave a shared
+    session untouched.
     """
     if n is None:
         yield
