@@ -133,3 +133,12 @@ def test_continuous_trigger_runs_call_filter(spark, scratch):
     rows = spark.sql("SELECT value FROM calls_ok").collect()
     assert rows and all(r.value.split(",")[3] == "success" for r in rows)
 
+
+
+def test_stream_jobs_leave_the_callers_session_alone(spark, sf0001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    child = jobs.stream_session(spark, state_partitions=3)
+    assert child.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert child.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    jobs.keyword_totals_job(spark, sf0001).count()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
