@@ -148,18 +148,24 @@ def snapshot_writer(folder: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest committed snapshot written by :func:`snapshot_writer`."""
+    """The newest committed snapshot written by :func:`snapshot_writer`
+    (committed = carrying the output committer's success marker)."""
     path, fs = _fs(spark, folder)
-    best = None
+    versions, committed = [], []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("batch_id="):
             n = int(name.split("=", 1)[1])
-            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            if done and (best is None or n > best):
-                best = n
-    if best is None:
-        raise FileNotFoundError(f"no committed snapshot under {folder}")
+            versions.append(n)
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                committed.append(n)
+    # Without success markers at all (a cluster may switch them off), the
+    # newest version is taken; older versions are only removed after a newer
+    # one is written, so it is complete unless its batch is still running.
+    candidates = committed or versions
+    if not candidates:
+        raise FileNotFoundError(f"no snapshot under {folder}")
+    best = max(candidates)
     return spark.read.parquet(f"{folder}/batch_id={best}")
 
 
