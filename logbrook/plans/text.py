@@ -75,26 +75,32 @@ def _lines(spark, data_dir):
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each white-space-separated word."""
     return word_count(_lines(spark, data_dir))
 
 
 def word_count_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word count as SQL text over a registered view (value, total)."""
     return word_count_sql(spark, _lines(spark, data_dir))
 
 
 def top_k_words_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k most frequent words."""
     return top_k_words(word_count(_lines(spark, data_dir)), k)
 
 
 def nonblank_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with at least one visible character, unchanged."""
     return nonblank(_lines(spark, data_dir))
 
 
 def text_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per white-space-separated token."""
     return explode_tokens(_lines(spark, data_dir))
 
 
 def word_count_without_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word count without stand-alone punctuation symbols."""
     counts, _ = word_count_without(_lines(spark, data_dir))
     return counts
 

@@ -103,14 +103,17 @@ def _run_append(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
 # ---------------------------------------------------------------- topic parsing (tables)
 
 def search_stream_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed search records with a real timestamp from the search-log topic."""
     return parsers.search_records(topic_table(spark, data_dir, "search-log"))
 
 
 def call_log_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed call records from the station-log topic."""
     return parsers.call_records(topic_table(spark, data_dir, "station-log"))
 
 
 def device_json_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device JSON fields as text by JSON path."""
     return parsers.device_fields(topic_table(spark, data_dir, "device-signal"))
 
 
@@ -169,6 +172,7 @@ def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 2,
 # ---------------------------------------------------------------- other topics
 
 def deduplicate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete mode: one count per distinct (userID, eventType) of the user-events topic."""
     ss = stream_session(spark)
     events = parsers.user_events(topic_stream(ss, data_dir, "user-events"))
     counts = transforms.first_events_count(events)
@@ -176,6 +180,7 @@ def deduplicate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_stats_job(spark: SparkSession, data_dir: str, threshold: float = 30) -> DataFrame:
+    """Complete mode: readings above the threshold and their mean signal per device type."""
     ss = stream_session(spark)
     readings = parsers.device_readings(topic_stream(ss, data_dir, "device-signal"))
     stats = transforms.device_stats(readings, threshold)
@@ -191,6 +196,7 @@ def device_minute_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_stats_sql_job(spark: SparkSession, data_dir: str, threshold: float = 30) -> DataFrame:
+    """The device statistics as SQL text over a view registered on the stream."""
     ss = stream_session(spark)
     readings = parsers.device_readings(topic_stream(ss, data_dir, "device-signal"))
     stats = transforms.device_stats_sql(ss, readings, "device_readings", threshold)
@@ -338,6 +344,7 @@ def latest_documents(docs: DataFrame) -> DataFrame:
 
 
 def order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete mode: new-order count and money overall, per province and per city."""
     ss = stream_session(spark)
     ranges = read_table(ss, data_dir, "ip_ranges")
     orders = parsers.order_records(topic_stream(ss, data_dir, "order-events"))
@@ -367,6 +374,7 @@ def offset_ranges_job(spark: SparkSession, data_dir: str, max_files: int | None
 
 
 def topic_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search-log and station-log streams merged, duplicates kept."""
     a = topic_stream(spark, data_dir, "search-log").select("topic", F.col("text").alias("value"))
     b = topic_stream(spark, data_dir, "station-log").select("topic", F.col("text").alias("value"))
     return _run_append(spark, a.unionByName(b), run_dir(spark, "stream_topic_union"))
@@ -376,6 +384,7 @@ def topic_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_window_job(spark: SparkSession, data_dir: str, size: str = "10 seconds",
                        slide: str = "5 seconds") -> DataFrame:
+    """Complete mode: word counts per sliding event-time window, no watermark."""
     ss = stream_session(spark)
     words = parsers.timed_words(topic_stream(ss, data_dir, "word-lines"))
     counts = transforms.window_word_counts(words, size, slide)
@@ -396,6 +405,7 @@ def sliding_window_watermark_job(spark: SparkSession, data_dir: str, size: str =
 # ---------------------------------------------------------------- text streams
 
 def word_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update mode: running word counts; the last total per word."""
     ss = stream_session(spark)
     counts = transforms.running_word_count(text_stream(ss, data_dir))
     return _run_updates(spark, counts, run_dir(spark, "stream_word_count"), ["word"])
