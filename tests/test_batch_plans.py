@@ -191,3 +191,25 @@ def test_small_known_answers(spark):
     assert got == {"spark": 6, "hive": 3, "hdfs": 3, "sql": None}
     lists = {x.word: (x.values, x.total) for x in agg.group_values(pairs, ["word"], "n").collect()}
     assert lists["spark"] == ([2, 4], 6.0) and lists["sql"] == ([], 0.0)
+
+
+def test_mean_rounding_is_half_up_on_exact_decimals(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from logbrook.functions.mathx import mean_half_up
+
+    rng = random.Random(3)
+    rows = []
+    for g in range(200):
+        for _ in range(rng.randint(1, 9)):
+            rows.append((g, rng.randint(0, 99999) / 100))
+    rows += [(1000, 0.145), (1001, 2.675), (1001, 2.675), (1002, 1.005)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: r.m for r in df.groupBy("g").agg(mean_half_up("v").alias("m")).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(Decimal(repr(v)))
+    for g, vals in groups.items():
+        want = (sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert got[g] == float(want), (g, got[g], want)
