@@ -16,4 +16,6 @@ from ``data_dir`` (one Parquet file or folder per table) and returns a
 DataFrame, so it can be timed, tested or written anywhere by the caller.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
