@@ -213,3 +213,14 @@ def test_mean_rounding_is_half_up_on_exact_decimals(spark):
     for g, vals in groups.items():
         want = (sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert got[g] == float(want), (g, got[g], want)
+
+
+def test_search_report_outputs_equal_separate_queries(spark, sf001):
+    lines = spark.read.parquet(sf001 + "/click_log.parquet")
+    dictionary = spark.read.parquet(sf001 + "/term_dictionary.parquet")
+    outs = search.report_outputs(search.grouped_counts(lines), dictionary)
+    clicks, _ = search.parse_clicks(lines)
+    assert_same_rows(rows_of(outs["user_query_clicks"]), rows_of(search.user_query_clicks(clicks)))
+    assert_same_rows(rows_of(outs["hourly_traffic"]), rows_of(search.hourly_traffic(clicks)))
+    assert_same_rows(rows_of(outs["click_stats"]), rows_of(search.click_stats(search.user_query_clicks(clicks))))
+    assert_same_rows(rows_of(outs["top_terms"]), rows_of(search.top_terms(clicks, dictionary)))
