@@ -142,3 +142,13 @@ def test_stream_jobs_leave_the_callers_session_alone(spark, sf0001):
     assert child.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     jobs.keyword_totals_job(spark, sf0001).count()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_call_filter_plan_is_map_only(spark, sf0001):
+    from logbrook.sources import broker
+
+    msgs = broker.topic(broker.read_dump(spark, sf0001 + "/broker_messages.parquet"), "station-log")
+    plan = parsers.successful_calls(msgs)._jdf.queryExecution().executedPlan().toString()
+    for node in ("Exchange", "Aggregate", "Join", "Sort", "EvalPython"):
+        assert node not in plan
+    assert "EqualTo(topic,station-log)" in plan  # the topic filter reaches the Parquet scan
