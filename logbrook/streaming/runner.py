@@ -138,7 +138,10 @@ def snapshot_writer(folder: str) -> Callable[[DataFrame, int], None]:
         batch.write.mode("overwrite").parquet(target)
         spark = batch.sparkSession
         for old in [w for w in written if w != target]:
-            path, fs = _fs(spark, old)
+            try:
+                path, fs = _fs(spark, old)
+            except AttributeError:  # no JVM gateway (e.g. Spark Connect): keep old versions
+                break
             fs.delete(path, True)
             written.remove(old)
         if target not in written:
@@ -150,7 +153,12 @@ def snapshot_writer(folder: str) -> Callable[[DataFrame, int], None]:
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest committed snapshot written by :func:`snapshot_writer`
     (committed = carrying the output committer's success marker)."""
-    path, fs = _fs(spark, folder)
+    try:
+        path, fs = _fs(spark, folder)
+    except AttributeError:  # no JVM gateway (e.g. Spark Connect): pick the newest version with Spark
+        every = spark.read.parquet(folder)
+        newest = every.agg(F.max("batch_id")).first()[0]
+        return every.where(F.col("batch_id") == newest).drop("batch_id")
     versions, committed = [], []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
