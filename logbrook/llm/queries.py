@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbrook.llm.exact import DigestIndex
+from logbrook.llm.mixing import mix_sources, tempered_rates
+from logbrook.llm.quality import held_out, train_quality
 from logbrook.llm.simhash import near_duplicates
 from logbrook.session import read_table
 
@@ -34,3 +36,24 @@ def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of documents: (doc_id, held_out, score, predicted)."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality(docs, read_table(spark, data_dir, "labels"))
+    return model.score(docs).select(
+        F.col("id").alias("doc_id"),
+        held_out("id").alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents repeated so that each source weighs as the square root of its size, shuffled.
+
+    Returns the columns of documents and copy_number.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return mix_sources(docs, tempered_rates(docs), copy_col="copy_number")
