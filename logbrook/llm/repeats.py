@@ -134,7 +134,9 @@ def _batch(ids: list[int], rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch
 
 def _live(cells: DataFrame) -> DataFrame:
     """The cells whose core is not unique."""
-    shared = cells.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Stored first, the counts are a plain side of the join, and Spark can
+    # split a core that a large part of all documents shares.
+    shared = stored(cells.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeats")
     return stored(cells.join(shared.hint("merge"), "core"), "repeats").select("id", "at", "low", "high", "core", "span")
 
 
@@ -185,6 +187,7 @@ def repeated_windows(
         if length is None:
             break
         varied = alike.groupBy("core").agg(F.count("*").alias("spans")).where("spans > 1").select("core")
+        varied = stored(varied, "repeats")
         open_cells = alike.join(varied.hint("merge"), "core").select("first.*").groupBy("id")
         listed = open_cells.agg(F.collect_list(F.struct("at", "low", "high")).alias("cells"))
         cut = texts.join(listed.hint("merge"), "id").select("id", "text", "cells")
