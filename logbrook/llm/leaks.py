@@ -41,10 +41,11 @@ def gram_hashes(codes: np.ndarray) -> np.ndarray:
     return hashes * _MIX
 
 
-def band_distance(text: np.ndarray, passage: np.ndarray, low: int, width: int) -> int:
+def band_distance(text: np.ndarray, passage: np.ndarray, low: int, width: int, budget: int) -> int:
     """Fewest edits that turn the passage into a part of the text.
 
-    Only alignments on diagonals ``low`` to ``low + width - 1`` count.
+    Only alignments on diagonals ``low`` to ``low + width - 1`` count. The
+    search ends early, with some number above ``budget``, once all exceed it.
     """
     steps = np.arange(width)
     best = np.zeros(width, np.int64)
@@ -56,6 +57,8 @@ def band_distance(text: np.ndarray, passage: np.ndarray, low: int, width: int) -
         following = best + (padded[r : r + width] != code)
         following[:-1] = np.minimum(following[:-1], best[1:] + 1)
         best = np.minimum.accumulate(following - steps) + steps
+        if r % 8 == 7 and best.min() > budget:
+            break
     return int(best.min())
 
 
@@ -110,7 +113,7 @@ class PassageIndex:
             for which, strip in self._bands(part):
                 # An occurrence may begin one strip before its shared q-grams.
                 size = int(self.budget[which]) + 1
-                edits = band_distance(part, self.codes[which], (strip - 1) * size, 3 * size)
+                edits = band_distance(part, self.codes[which], (strip - 1) * size, 3 * size, size - 1)
                 if edits <= self.budget[which]:
                     key = self.ids[which]
                     found[key] = min(edits, found.get(key, edits))
