@@ -43,10 +43,12 @@ def fold_events(events: DataFrame) -> DataFrame:
     """
     whole = Window.partitionBy("conv_id", "message")
     begin = F.max(F.when(F.col("kind") != "delta", F.col("seq"))).over(whole)
-    live = events.withColumn("begin", begin).where("begin IS NULL OR seq >= begin")
+    role = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).over(whole)["role"]
+    live = events.select("conv_id", "message", "seq", "text", role.alias("role"), begin.alias("begin"))
+    live = live.where("begin IS NULL OR seq >= begin")
     parts = F.array_sort(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))
     return live.groupBy("conv_id", "message").agg(
-        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
+        F.first("role").alias("role"),
         F.array_join(F.transform(parts, lambda p: p["text"]), "").alias("text"),
     )
 
