@@ -34,8 +34,9 @@ def parse_compact_millis(c) -> Column:
 
 
 def from_epoch_millis(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_millis(c.cast("bigint"))
+    """Epoch milliseconds, as a number or text, to a timestamp; null outside the years 1 to 9999."""
+    millis = (F.col(c) if isinstance(c, str) else c).try_cast("bigint")
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))
 
 
 def batch_time_label(ts) -> Column:

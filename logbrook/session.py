@@ -24,7 +24,8 @@ RECOMMENDED_CONF = {
 }
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the application runs on a single machine."""
     sc = getattr(spark, "sparkContext", None)
     return sc is not None and sc.master.startswith("local")
 
@@ -41,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     executor can reach.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base and _is_local(spark):
+    if not base and is_local(spark):
         import tempfile
 
         sc = spark.sparkContext

@@ -2,10 +2,12 @@
 
 Each ``*_job(spark, data_dir)`` replays the topic dump (or text table) found
 in ``data_dir`` as a file stream, runs the streaming query to the end of the
-available input with a checkpoint under the shared folder, and returns the
-final result read back from the sink. In production the same
-transformations read :func:`logbrook.sources.broker.kafka_stream` and keep
-running; only the source and trigger change.
+available input, and returns the final result read back from the sink. Given
+the same ``checkpoint`` and ``output`` folders again, a job goes on where it
+stopped and handles only what is new; without them each run starts afresh in
+the shared folder. In production the same transformations read
+:func:`logbrook.sources.broker.kafka_stream` and keep running; only the source
+and trigger change.
 """
 
 from __future__ import annotations
@@ -21,17 +23,10 @@ from logbrook.streaming import parsers, runner, transforms
 DUMP = "broker_messages.parquet"
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stateful query: the cluster's cores, at most
-    the session's shuffle partitions (each partition keeps its own state store)."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sc = getattr(spark, "sparkContext", None)
-    return min(sc.defaultParallelism, shuffle) if sc is not None else shuffle
-
-
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A child session for one streaming query: same cluster and settings,
-    its own shuffle width, which a stateful query keeps for its whole life.
+    its own shuffle width. A stateful query keeps the width of its first start
+    for its whole life: ``state_partitions``, or the session's shuffle partitions.
 
     Setting the width on the child leaves the caller's session untouched,
     so concurrent work in it is not affected.
@@ -40,7 +35,8 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     for key, value in spark.conf.getAll.items():
         if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
             child.conf.set(key, value)
-    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions or _state_partitions(spark)))
+    if state_partitions:
+        child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return child
 
 
@@ -83,21 +79,30 @@ def people_stream(spark: SparkSession, folder: str, sep: str = ";") -> DataFrame
             .csv(folder))
 
 
-def _run_snapshot(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
-    runner.run_available(stream, base + "/checkpoint", "complete",
-                         foreach_batch=runner.snapshot_writer(base + "/out"))
-    return runner.read_snapshot(spark, base + "/out")
+def _folders(spark: SparkSession, name: str, checkpoint: str | None, output: str | None) -> tuple[str, str]:
+    """The folders a query resumes from, or new ones for this run."""
+    if bool(checkpoint) != bool(output):
+        raise ValueError("give both checkpoint and output, or neither")
+    base = run_dir(spark, name)
+    return (checkpoint, output) if checkpoint else (base + "/checkpoint", base + "/out")
+
+
+def _run_snapshot(spark: SparkSession, stream: DataFrame, folders: tuple[str, str]) -> DataFrame:
+    checkpoint, output = folders
+    runner.run_available(stream, checkpoint, "complete", foreach_batch=runner.snapshot_writer(output))
+    return runner.read_snapshot(spark, output)
 
 
-def _run_updates(spark: SparkSession, stream: DataFrame, base: str, keys: list[str]) -> DataFrame:
-    runner.run_available(stream, base + "/checkpoint", "update",
-                         foreach_batch=runner.batch_partition_writer(base + "/out"))
-    return runner.latest_per_key(runner.read_batches(spark, base + "/out"), keys)
+def _run_updates(spark: SparkSession, stream: DataFrame, folders: tuple[str, str], keys: list[str]) -> DataFrame:
+    checkpoint, output = folders
+    runner.run_available(stream, checkpoint, "update", foreach_batch=runner.batch_partition_writer(output))
+    return runner.latest_per_key(runner.read_batches(spark, output, stream.schema), keys)
 
 
-def _run_append(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
-    runner.run_available(stream, base + "/checkpoint", "append", fmt="parquet", path=base + "/out")
-    return spark.read.schema(stream.schema).parquet(base + "/out")
+def _run_append(spark: SparkSession, stream: DataFrame, folders: tuple[str, str]) -> DataFrame:
+    checkpoint, output = folders
+    runner.run_available(stream, checkpoint, "append", fmt="parquet", path=output)
+    return spark.read.schema(stream.schema).parquet(output)
 
 
 # ---------------------------------------------------------------- topic parsing (tables)
@@ -119,26 +124,29 @@ def device_json_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyword totals
 
-def keyword_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_totals_job(spark: SparkSession, data_dir: str,
+                       checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Complete mode: every keyword's total after each batch."""
     ss = stream_session(spark)
     totals = transforms.keyword_totals(topic_stream(ss, data_dir, "search-log"))
-    return _run_snapshot(spark, totals, run_dir(spark, "stream_keyword_totals"))
+    return _run_snapshot(spark, totals, _folders(spark, "stream_keyword_totals", checkpoint, output))
 
 
-def keyword_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_updates_job(spark: SparkSession, data_dir: str,
+                        checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Update mode: each batch emits only keywords seen in it; result is the last total per keyword."""
     ss = stream_session(spark)
     totals = transforms.keyword_totals(topic_stream(ss, data_dir, "search-log"))
-    return _run_updates(spark, totals, run_dir(spark, "stream_keyword_updates"), ["keyword"])
+    return _run_updates(spark, totals, _folders(spark, "stream_keyword_updates", checkpoint, output), ["keyword"])
 
 
-def keyword_region_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_region_totals_job(spark: SparkSession, data_dir: str,
+                              checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Complete mode: searches per (province, keyword) after each batch."""
     ss = stream_session(spark)
     ranges = read_table(ss, data_dir, "ip_ranges")
     totals = transforms.keyword_region_totals(topic_stream(ss, data_dir, "search-log"), ranges)
-    return _run_snapshot(spark, totals, run_dir(spark, "stream_keyword_region_totals"))
+    return _run_snapshot(spark, totals, _folders(spark, "stream_keyword_region_totals", checkpoint, output))
 
 
 def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 2,
@@ -171,50 +179,56 @@ def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 2,
 
 # ---------------------------------------------------------------- other topics
 
-def deduplicate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_job(spark: SparkSession, data_dir: str,
+                    checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Complete mode: one count per distinct (userID, eventType) of the user-events topic."""
     ss = stream_session(spark)
     events = parsers.user_events(topic_stream(ss, data_dir, "user-events"))
     counts = transforms.first_events_count(events)
-    return _run_snapshot(spark, counts, run_dir(spark, "stream_deduplicate"))
+    return _run_snapshot(spark, counts, _folders(spark, "stream_deduplicate", checkpoint, output))
 
 
-def device_stats_job(spark: SparkSession, data_dir: str, threshold: float = 30) -> DataFrame:
+def device_stats_job(spark: SparkSession, data_dir: str, threshold: float = 30,
+                     checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Complete mode: readings above the threshold and their mean signal per device type."""
     ss = stream_session(spark)
     readings = parsers.device_readings(topic_stream(ss, data_dir, "device-signal"))
     stats = transforms.device_stats(readings, threshold)
-    return _run_snapshot(spark, stats, run_dir(spark, "stream_device_stats"))
+    return _run_snapshot(spark, stats, _folders(spark, "stream_device_stats", checkpoint, output))
 
 
-def device_minute_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_minute_stats_job(spark: SparkSession, data_dir: str,
+                            checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Complete mode: per-minute signal statistics per device type, by reading time."""
     ss = stream_session(spark)
     readings = parsers.device_readings(topic_stream(ss, data_dir, "device-signal"))
     stats = transforms.device_minute_stats(readings)
-    return _run_snapshot(spark, stats, run_dir(spark, "stream_device_minute_stats"))
+    return _run_snapshot(spark, stats, _folders(spark, "stream_device_minute_stats", checkpoint, output))
 
 
-def device_stats_sql_job(spark: SparkSession, data_dir: str, threshold: float = 30) -> DataFrame:
+def device_stats_sql_job(spark: SparkSession, data_dir: str, threshold: float = 30,
+                         checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """The device statistics as SQL text over a view registered on the stream."""
     ss = stream_session(spark)
     readings = parsers.device_readings(topic_stream(ss, data_dir, "device-signal"))
     stats = transforms.device_stats_sql(ss, readings, "device_readings", threshold)
-    return _run_snapshot(spark, stats, run_dir(spark, "stream_device_stats_sql"))
+    return _run_snapshot(spark, stats, _folders(spark, "stream_device_stats_sql", checkpoint, output))
 
 
-def station_call_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_call_stats_job(spark: SparkSession, data_dir: str,
+                           checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Complete mode: hourly call outcomes and successful talk time per station."""
     ss = stream_session(spark)
     calls = parsers.call_records(topic_stream(ss, data_dir, "station-log"))
     stats = transforms.station_call_stats(calls)
-    return _run_snapshot(spark, stats, run_dir(spark, "stream_station_call_stats"))
+    return _run_snapshot(spark, stats, _folders(spark, "stream_station_call_stats", checkpoint, output))
 
 
-def call_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_filter_job(spark: SparkSession, data_dir: str,
+                    checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Successful calls forwarded unchanged to an output topic (a dump folder here)."""
     kept = parsers.successful_calls(topic_stream(spark, data_dir, "station-log"))
-    return _run_append(spark, kept, run_dir(spark, "stream_call_filter"))
+    return _run_append(spark, kept, _folders(spark, "stream_call_filter", checkpoint, output))
 
 
 def start_call_filter_continuous(stream: DataFrame, checkpoint: str, servers: str | None = None,
@@ -233,7 +247,8 @@ def start_call_filter_continuous(stream: DataFrame, checkpoint: str, servers: st
     return w.option("checkpointLocation", checkpoint).trigger(continuous=epoch).start()
 
 
-def call_filter_continuous_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_filter_continuous_job(spark: SparkSession, data_dir: str,
+                               checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """The continuous call filter's plan replayed over the topic dump.
 
     File dumps have no continuous mode, so the replay runs the same
@@ -241,21 +256,22 @@ def call_filter_continuous_job(spark: SparkSession, data_dir: str) -> DataFrame:
     runs it against a live broker.
     """
     kept = parsers.successful_calls(topic_stream(spark, data_dir, "station-log"))
-    return _run_append(spark, kept, run_dir(spark, "stream_call_filter_continuous"))
+    return _run_append(spark, kept, _folders(spark, "stream_call_filter_continuous", checkpoint, output))
 
 
-def search_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_etl_job(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                   output: str | None = None) -> DataFrame:
     """Search-log lines with ',province,city', one text folder per non-empty batch."""
     ranges = read_table(spark, data_dir, "ip_ranges")
     lines = transforms.search_etl_lines(topic_stream(spark, data_dir, "search-log"), ranges)
-    base = run_dir(spark, "stream_search_etl")
+    checkpoint, output = _folders(spark, "stream_search_etl", checkpoint, output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            batch.write.mode("overwrite").text(f"{base}/out/batch_id={batch_id}")
+            batch.write.mode("overwrite").text(f"{output}/batch_id={batch_id}")
 
-    runner.run_available(lines, base + "/checkpoint", "append", foreach_batch=write)
-    return spark.read.text(base + "/out").select("value")
+    runner.run_available(lines, checkpoint, "append", foreach_batch=write)
+    return runner.read_batches(spark, output, lines.schema, fmt="text").select("value")
 
 
 def start_order_etl(records: DataFrame, ranges: DataFrame, checkpoint: str, *, servers: str | None = None,
@@ -266,8 +282,8 @@ def start_order_etl(records: DataFrame, ranges: DataFrame, checkpoint: str, *, s
     Output goes to a Kafka topic (``servers``) or, without one, is appended
     to ``folder`` in the same key/value layout. The checkpoint records the
     offsets of each batch, so a restart resumes after the last committed
-    batch; within a topic partition messages keep their order. Pair it with
-    :func:`logbrook.streaming.runner.await_stop_signal` for a graceful stop.
+    batch; within a topic partition messages keep their order. For a graceful
+    stop, run it under :func:`logbrook.streaming.runner.run_until_signal`.
     """
     out = transforms.open_orders_json(parsers.order_records(broker.topic(records, "order-events")), ranges)
     if servers:
@@ -278,7 +294,8 @@ def start_order_etl(records: DataFrame, ranges: DataFrame, checkpoint: str, *, s
     return runner.start(out, checkpoint, "append", fmt="parquet", path=folder, trigger=trigger)
 
 
-def order_etl_job(spark: SparkSession, data_dir: str, max_files: int | None = 1) -> DataFrame:
+def order_etl_job(spark: SparkSession, data_dir: str, max_files: int | None = 1,
+                  checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Open orders with region, as key and JSON value, appended to an output topic folder.
 
     ``max_files`` caps each batch (the dump counterpart of Kafka's
@@ -287,7 +304,7 @@ def order_etl_job(spark: SparkSession, data_dir: str, max_files: int | None = 1)
     ranges = read_table(spark, data_dir, "ip_ranges")
     orders = parsers.order_records(topic_stream(spark, data_dir, "order-events", max_files))
     out = transforms.open_orders_json(orders, ranges)
-    return _run_append(spark, out, run_dir(spark, "stream_order_etl")).select("key", "value")
+    return _run_append(spark, out, _folders(spark, "stream_order_etl", checkpoint, output)).select("key", "value")
 
 
 STORE_FIELDS = ["orderId", "userId", "orderTime", "ip", "orderMoney", "orderStatus", "province", "city"]
@@ -304,21 +321,22 @@ def store_documents(batch: DataFrame) -> DataFrame:
     )
 
 
-def order_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_store_job(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                    output: str | None = None) -> DataFrame:
     """Index enriched open orders by orderId; the newest message per id wins."""
-    base = run_dir(spark, "stream_order_store")
+    checkpoint, output = _folders(spark, "stream_order_store", checkpoint, output)
     ranges = read_table(spark, data_dir, "ip_ranges")
     etl = transforms.open_orders_json(parsers.order_records(topic_stream(spark, data_dir, "order-events")), ranges)
-    runner.run_available(etl, base + "/etl-checkpoint", "append", fmt="parquet", path=base + "/etl")
+    runner.run_available(etl, checkpoint + "/etl", "append", fmt="parquet", path=output + "/etl")
 
-    etl_stream = spark.readStream.schema(etl.schema).parquet(base + "/etl")
+    etl_stream = spark.readStream.schema(etl.schema).parquet(output + "/etl")
     docs = store_documents(etl_stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        runner.batch_partition_writer(base + "/store")(latest_documents(batch), batch_id)
+        runner.batch_partition_writer(output + "/store")(latest_documents(batch), batch_id)
 
-    runner.run_available(docs, base + "/checkpoint", "append", foreach_batch=upsert)
-    stored = runner.read_batches(spark, base + "/store")
+    runner.run_available(docs, checkpoint + "/store", "append", foreach_batch=upsert)
+    stored = runner.read_batches(spark, output + "/store", docs.schema)
     return latest_documents(stored).select(*STORE_FIELDS)
 
 
@@ -343,146 +361,156 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     return latest.select("orderId", "d.*")
 
 
-def order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals_job(spark: SparkSession, data_dir: str,
+                     checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Complete mode: new-order count and money overall, per province and per city."""
     ss = stream_session(spark)
     ranges = read_table(ss, data_dir, "ip_ranges")
     orders = parsers.order_records(topic_stream(ss, data_dir, "order-events"))
     totals = transforms.order_totals_by_region(orders, ranges)
-    return _run_snapshot(spark, totals, run_dir(spark, "stream_order_totals"))
+    return _run_snapshot(spark, totals, _folders(spark, "stream_order_totals", checkpoint, output))
 
 
-def offset_ranges_job(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def offset_ranges_job(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                      checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Each batch's offset range per topic partition, printed and kept; combined at the end."""
-    base = run_dir(spark, "stream_offset_ranges")
-    write_batch = runner.batch_partition_writer(base + "/out")
+    checkpoint, output = _folders(spark, "stream_offset_ranges", checkpoint, output)
+    write_batch = runner.batch_partition_writer(output)
+    # Named before the per-batch action, the columns are all that is read of the messages.
+    records = records_stream(spark, data_dir, max_files).select("topic", "partition", "offset")
+    schema = transforms.offset_ranges(records).schema
 
     def report(batch: DataFrame, batch_id: int) -> None:
         ranges = transforms.offset_ranges(batch)
         write_batch(ranges, batch_id)
         # One row per topic partition: small enough to print.
-        for r in runner.read_batches(spark, f"{base}/out/batch_id={batch_id}").collect():
+        for r in runner.read_batches(spark, f"{output}/batch_id={batch_id}", schema).collect():
             print(f"batch {batch_id} {r.topic}/{r.partition}: [{r.from_offset}, {r.until_offset}) {r.messages}")
 
-    runner.run_available(records_stream(spark, data_dir, max_files), base + "/checkpoint", "append",
-                         foreach_batch=report)
-    per_batch = runner.read_batches(spark, base + "/out")
+    runner.run_available(records, checkpoint, "append", foreach_batch=report)
+    per_batch = runner.read_batches(spark, output, schema)
     return per_batch.groupBy("topic", "partition").agg(
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
         F.sum("messages").alias("messages"),
     )
 
 
-def topic_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_union_job(spark: SparkSession, data_dir: str,
+                    checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """The search-log and station-log streams merged, duplicates kept."""
     a = topic_stream(spark, data_dir, "search-log").select("topic", F.col("text").alias("value"))
     b = topic_stream(spark, data_dir, "station-log").select("topic", F.col("text").alias("value"))
-    return _run_append(spark, a.unionByName(b), run_dir(spark, "stream_topic_union"))
+    return _run_append(spark, a.unionByName(b), _folders(spark, "stream_topic_union", checkpoint, output))
 
 
 # ---------------------------------------------------------------- timed words
 
 def sliding_window_job(spark: SparkSession, data_dir: str, size: str = "10 seconds",
-                       slide: str = "5 seconds") -> DataFrame:
+                       slide: str = "5 seconds",
+                       checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Complete mode: word counts per sliding event-time window, no watermark."""
     ss = stream_session(spark)
     words = parsers.timed_words(topic_stream(ss, data_dir, "word-lines"))
     counts = transforms.window_word_counts(words, size, slide)
-    out = _run_snapshot(spark, counts, run_dir(spark, "stream_sliding_window"))
+    out = _run_snapshot(spark, counts, _folders(spark, "stream_sliding_window", checkpoint, output))
     return out.orderBy("window_start", "word")
 
 
 def sliding_window_watermark_job(spark: SparkSession, data_dir: str, size: str = "10 seconds",
-                                 slide: str = "5 seconds", watermark: str = "10 minutes") -> DataFrame:
+                                 slide: str = "5 seconds", watermark: str = "10 minutes",
+                                 checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Window counts that drop lines older than the watermark; last update per window and word."""
     ss = stream_session(spark)
     words = parsers.timed_words(topic_stream(ss, data_dir, "word-lines"))
     counts = transforms.window_word_counts(words, size, slide, watermark)
-    return _run_updates(spark, counts, run_dir(spark, "stream_sliding_window_watermark"),
+    return _run_updates(spark, counts, _folders(spark, "stream_sliding_window_watermark", checkpoint, output),
                         ["window_start", "window_end", "word"])
 
 
 # ---------------------------------------------------------------- text streams
 
-def word_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_stream_job(spark: SparkSession, data_dir: str,
+                          checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Update mode: running word counts; the last total per word."""
     ss = stream_session(spark)
     counts = transforms.running_word_count(text_stream(ss, data_dir))
-    return _run_updates(spark, counts, run_dir(spark, "stream_word_count"), ["word"])
+    return _run_updates(spark, counts, _folders(spark, "stream_word_count", checkpoint, output), ["word"])
 
 
-def batch_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_word_count_job(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                         output: str | None = None) -> DataFrame:
     """Counts within each micro-batch only: batch_id, word, count."""
     from logbrook.plans.text import word_count
 
-    base = run_dir(spark, "stream_batch_word_count")
-    write_batch = runner.batch_partition_writer(base + "/out")
-    runner.run_available(text_stream(spark, data_dir), base + "/checkpoint", "append",
-                         foreach_batch=lambda b, i: write_batch(word_count(b), i))
-    return runner.read_batches(spark, base + "/out").select("batch_id", "word", "count")
+    checkpoint, output = _folders(spark, "stream_batch_word_count", checkpoint, output)
+    write_batch = runner.batch_partition_writer(output)
+    lines = text_stream(spark, data_dir)
+    runner.run_available(lines, checkpoint, "append", foreach_batch=lambda b, i: write_batch(word_count(b), i))
+    return runner.read_batches(spark, output, word_count(lines).schema).select("batch_id", "word", "count")
 
 
-def socket_word_count_job(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
+def socket_word_count_job(spark: SparkSession, data_dir: str, rows: int = 20,
+                          checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Running word counts printed after each batch.
 
     The line source is a socket in production (:func:`socket_lines`); here
     the text table is replayed as the line stream.
     """
     ss = stream_session(spark)
-    base = run_dir(spark, "stream_socket_word_count")
+    checkpoint, output = _folders(spark, "stream_socket_word_count", checkpoint, output)
     counts = transforms.running_word_count(text_stream(ss, data_dir))
-    snapshot = runner.snapshot_writer(base + "/out")
+    snapshot = runner.snapshot_writer(output)
 
     def show(batch: DataFrame, batch_id: int) -> None:
         snapshot(batch, batch_id)
-        runner.read_snapshot(spark, base + "/out").orderBy(F.desc("count"), "word").show(rows, truncate=False)
+        runner.read_snapshot(spark, output).orderBy(F.desc("count"), "word").show(rows, truncate=False)
 
-    runner.run_available(counts, base + "/checkpoint", "complete", foreach_batch=show)
-    return runner.read_snapshot(spark, base + "/out")
+    runner.run_available(counts, checkpoint, "complete", foreach_batch=show)
+    return runner.read_snapshot(spark, output)
 
 
 def word_count_upsert_job(spark: SparkSession, data_dir: str, url: str | None = None,
-                          table: str = "word_counts") -> DataFrame:
+                          table: str = "word_counts", checkpoint: str | None = None) -> DataFrame:
     """Changed words' absolute totals upserted into a database table after each batch."""
+    from logbrook.sources.jdbc import local_database, upsert
     from logbrook.sources.jdbc import read_table as read_jdbc
-    from logbrook.sources.jdbc import upsert
 
     ss = stream_session(spark)
     base = run_dir(spark, "stream_word_count_upsert")
-    url = url or f"jdbc:derby:{base}/db;create=true"
+    url = url or local_database(spark, base)
     counts = transforms.running_word_count(text_stream(ss, data_dir))
-    runner.run_available(counts, base + "/checkpoint", "update",
+    runner.run_available(counts, checkpoint or base + "/checkpoint", "update",
                          foreach_batch=lambda b, i: upsert(b, url, table, ["word"]))
     return read_jdbc(spark, url, table).select(F.col("word").cast("string"), F.col("count").cast("bigint"))
 
 
 def word_count_overwrite_job(spark: SparkSession, data_dir: str, url: str | None = None,
-                             table: str = "word_counts") -> DataFrame:
+                             table: str = "word_counts", checkpoint: str | None = None) -> DataFrame:
     """Each non-empty batch's changed words overwrite a database table.
 
     In update mode the table then holds only the last batch's changed
     words; complete mode would give a full snapshot instead.
     """
+    from logbrook.sources.jdbc import local_database, write_table
     from logbrook.sources.jdbc import read_table as read_jdbc
-    from logbrook.sources.jdbc import write_table
 
     ss = stream_session(spark)
     base = run_dir(spark, "stream_word_count_overwrite")
-    url = url or f"jdbc:derby:{base}/db;create=true"
+    url = url or local_database(spark, base)
     counts = transforms.running_word_count(text_stream(ss, data_dir))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             write_table(batch, url, table, mode="overwrite")
 
-    runner.run_available(counts, base + "/checkpoint", "update", foreach_batch=write)
+    runner.run_available(counts, checkpoint or base + "/checkpoint", "update", foreach_batch=write)
     return read_jdbc(spark, url, table).select(F.col("word").cast("string"), F.col("count").cast("bigint"))
 
 
-def hobby_ranking_stream(spark: SparkSession, folder: str, max_age: int = 25) -> DataFrame:
+def hobby_ranking_stream(spark: SparkSession, folder: str, max_age: int = 25,
+                         checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Hobby ranking over ';'-separated people files arriving in ``folder``."""
     ss = stream_session(spark)
-    base = run_dir(spark, "hobby_ranking")
     ranking = transforms.hobby_ranking(people_stream(ss, folder), max_age)
-    out = _run_snapshot(spark, ranking, base)
+    out = _run_snapshot(spark, ranking, _folders(spark, "hobby_ranking", checkpoint, output))
     return out.orderBy(F.desc("count"), "hobby")

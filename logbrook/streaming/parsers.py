@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logbrook.functions.text import field, split_fields, tokens
-from logbrook.functions.timefmt import parse_compact_millis, parse_timestamp
+from logbrook.functions.timefmt import from_epoch_millis, parse_compact_millis, parse_timestamp
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
@@ -46,8 +46,17 @@ USER_EVENT_SCHEMA = T.StructType(
 
 
 def is_json_object(text: Column) -> Column:
-    """True for text that parses as a JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True for text that is one JSON object and nothing else.
+
+    JSON functions stop after the first value. As an element of an array, the
+    text has to leave exactly one element, and a second one when it is followed by 0.
+    """
+
+    def elements(end: str) -> Column:
+        return F.size(F.from_json(F.concat(F.lit("["), text, F.lit(end)), "array<string>"))
+
+    alone = F.json_object_keys(text).isNotNull() & (elements("]") == 1) & (elements(",0]") == 2)
+    return F.coalesce(alone, F.lit(False))
 
 
 def search_fields(msgs: DataFrame) -> DataFrame:
@@ -74,7 +83,9 @@ def search_records(msgs: DataFrame) -> DataFrame:
 
 
 def call_records(msgs: DataFrame) -> DataFrame:
-    """Station call records: six fields, whole-number time (epoch ms) and duration."""
+    """Station call records: six fields, whole-number time (epoch ms) and duration.
+
+    A time outside the years 1 to 9999 is null."""
     f = split_fields(F.col("text"), ",")
     t, d = field(f, 5), field(f, 6)
     return (
@@ -87,7 +98,7 @@ def call_records(msgs: DataFrame) -> DataFrame:
             field(F.col("_f"), 2).alias("caller"),
             field(F.col("_f"), 3).alias("callee"),
             field(F.col("_f"), 4).alias("status"),
-            F.timestamp_millis(t.try_cast("bigint")).alias("call_time"),
+            from_epoch_millis(t).alias("call_time"),
             d.try_cast("bigint").alias("duration_ms"),
         )
     )
@@ -117,8 +128,7 @@ def device_readings(msgs: DataFrame) -> DataFrame:
         .select(j.alias("j"))
         .select(F.col("j.device").alias("device"), F.col("j.deviceType").alias("deviceType"),
                 F.col("j.signal").try_cast("double").alias("signal"),
-                F.when(F.col("j.time").rlike(WHOLE_NUMBER),
-                       F.timestamp_millis(F.col("j.time").try_cast("bigint"))).alias("reading_time"))
+                F.when(F.col("j.time").rlike(WHOLE_NUMBER), from_epoch_millis("j.time")).alias("reading_time"))
         .where(F.col("signal").isNotNull() & ~F.isnan("signal"))
     )
 

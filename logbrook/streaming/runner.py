@@ -11,9 +11,11 @@ import contextlib
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 @contextlib.contextmanager
@@ -67,31 +69,29 @@ def run_available(stream: DataFrame, checkpoint: str, output_mode: str = "append
     return q
 
 
-def wait_for_batches(q: StreamingQuery, n: int, timeout_s: float = 120.0) -> None:
-    """Block until the query has completed ``n`` batches."""
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
-        progress = q.recentProgress
-        if sum(1 for p in progress if p.get("numInputRows", 0) > 0) >= n or not q.isActive:
-            return
+def wait_for_batches(q: StreamingQuery, n: int) -> None:
+    """Block until the query has completed ``n`` batches with input, or has ended."""
+    while q.isActive and sum(p.get("numInputRows", 0) > 0 for p in q.recentProgress) < n:
         time.sleep(0.2)
-    raise TimeoutError(f"query did not complete {n} batches in {timeout_s} s")
 
 
-def await_stop_signal(spark: SparkSession, q: StreamingQuery, marker: str, poll_s: float = 10.0) -> None:
-    """Stop ``q`` gracefully once the file ``marker`` exists (on any Hadoop file system).
+def run_until_signal(spark: SparkSession, start_available: Callable[[], StreamingQuery], marker: str,
+                     pause_s: float = 10.0) -> None:
+    """Keep processing new input until the file ``marker`` exists (on any Hadoop file system).
 
-    ``stop`` lets the running batch finish its commit, so a restart from the
-    checkpoint neither skips nor repeats committed batches.
+    ``start_available`` starts the query with an available-now trigger and a
+    fixed checkpoint. Stopping a running query cancels its batch, so the marker
+    is only looked for when a run has ended and all its batches are committed.
     """
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(marker)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    while q.isActive:
-        if fs.exists(path):
-            q.stop()
-            return
-        q.awaitTermination(poll_s)
+    path, fs = _fs(spark, marker)
+    while not fs.exists(path):
+        q = start_available()
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+        deadline = time.monotonic() + pause_s
+        while time.monotonic() < deadline and not fs.exists(path):
+            time.sleep(min(pause_s, 0.5))
 
 
 def console_query(stream: DataFrame, output_mode: str = "update", rows: int = 20,
@@ -188,12 +188,22 @@ def batch_partition_writer(folder: str, skip_empty: bool = True) -> Callable[[Da
     return write
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """All rows written by :func:`batch_partition_writer`, with their batch_id."""
-    r = spark.read
-    if schema:
-        r = r.schema(schema)
-    return r.option("basePath", folder).parquet(folder)
+def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None,
+                 fmt: str = "parquet") -> DataFrame:
+    """All rows written by :func:`batch_partition_writer`, with their batch_id.
+
+    With the ``schema`` of a batch, a folder that no batch has written to yet has no rows.
+    """
+    r = spark.read.format(fmt).option("basePath", folder)
+    if schema is None:
+        return r.load(folder)
+    every = StructType([f for f in schema.fields if f.name != "batch_id"] + [StructField("batch_id", IntegerType())])
+    try:
+        return r.schema(every).load(folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], every)
 
 
 def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:

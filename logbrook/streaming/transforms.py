@@ -117,7 +117,10 @@ def device_minute_stats(readings: DataFrame, size: str = "1 minute") -> DataFram
 
 DEVICE_STATS_SQL_TEXT = """
 SELECT deviceType, count(*) AS count_device,
-       CAST(round(avg(CAST(signal AS DECIMAL(30, 8))), 2) AS DOUBLE) AS avg_signal
+       coalesce(
+           CASE WHEN count(TRY_CAST(signal AS DECIMAL(30, 8))) = count(signal)
+                THEN CAST(round(try_avg(TRY_CAST(signal AS DECIMAL(30, 8))), 2) AS DOUBLE) END,
+           round(avg(signal), 2)) AS avg_signal
 FROM {view} WHERE signal > {threshold} GROUP BY deviceType
 """
 

@@ -176,14 +176,14 @@ def test_small_known_answers(spark):
     assert (r.total, r.n) == (55, 10)
     assert [x.v for x in agg.top_n_values(nums, "v", 2).collect()] == [9, 10]
 
-    # Made-up employees 101-104 and two departments.
-    emps = spark.createDataFrame([(101, "a"), (102, "b"), (103, "c"), (104, "d")], "deptno int, ename string")
+    # Made-up employees of departments 7, 8 and 30; the last has no name.
+    emps = spark.createDataFrame([(7, "Ines"), (7, "Odo"), (8, "Pia"), (30, "Ugo")], "deptno int, ename string")
     emps = emps.withColumn("emp_id", F.col("deptno").cast("long"))
-    depts = spark.createDataFrame([(101, "sales"), (102, "tech")], "deptno int, dname string")
+    depts = spark.createDataFrame([(7, "garden"), (8, "kitchen"), (9, "attic")], "deptno int, dname string")
     inner = sorted((x.deptno, x.dname) for x in staff.join_departments(emps, depts).collect())
-    assert inner == [(101, "sales"), (102, "tech")]
+    assert inner == [(7, "garden"), (7, "garden"), (8, "kitchen")]
     left = sorted((x.deptno, x.dname) for x in staff.join_departments_default(emps, depts).collect())
-    assert left == [(101, "sales"), (102, "tech"), (103, "no"), (104, "no")]
+    assert left == [(7, "garden"), (7, "garden"), (8, "kitchen"), (30, "no")]
 
     pairs = spark.createDataFrame([("spark", 2), ("spark", 4), ("hive", 3), ("hdfs", 3), ("sql", None)],
                                   "word string, n int")

@@ -69,18 +69,18 @@ def test_money_text(spark):
 
 
 def test_sliding_window_known_answer(spark, scratch):
-    lines = ["2019-10-12 09:00:02,cat dog", "2019-10-12 09:00:03,dog dog", "2019-10-12 09:00:07,owl cat",
-             "2019-10-12 09:00:11,dog", "2019-10-12 09:00:13,owl"]
+    lines = ["2026-03-02 17:20:01,tea", "2026-03-02 17:20:04,tea fig tea", "2026-03-02 17:20:09,oak",
+             "2026-03-02 17:20:10,fig oak"]
     msgs = spark.createDataFrame([(ln,) for ln in lines], "text string")
     got = transforms.window_word_counts(parsers.timed_words(msgs)).collect()
     table = {}
     for r in got:
         table.setdefault(r.window_start.strftime("%H:%M:%S"), {})[r.word] = r["count"]
     assert table == {
-        "08:59:55": {"cat": 1, "dog": 3},
-        "09:00:00": {"cat": 2, "dog": 3, "owl": 1},
-        "09:00:05": {"cat": 1, "dog": 1, "owl": 2},
-        "09:00:10": {"dog": 1, "owl": 1},
+        "17:19:55": {"tea": 3, "fig": 1},
+        "17:20:00": {"tea": 3, "fig": 1, "oak": 1},
+        "17:20:05": {"oak": 2, "fig": 1},
+        "17:20:10": {"fig": 1, "oak": 1},
     }
 
 
