@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbrook.llm.store import stored
@@ -19,6 +19,11 @@ from logbrook.session import run_dir
 INDEX_SCHEMA = "digest binary, keep_id long, group_size long"
 
 
+def text_digest(text_col: str) -> Column:
+    """SHA-256 of a text's UTF-8 bytes; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256))
+
+
 class DigestIndex:
     """An index of texts seen so far, kept as a bucketed table.
 
@@ -56,7 +61,7 @@ class DigestIndex:
         digests = stored(
             docs.select(
                 F.col(id_col).cast("long").alias("id"),
-                F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)).alias("digest"),
+                text_digest(text_col).alias("digest"),
             ),
             "digests",
         )
@@ -77,8 +82,12 @@ class DigestIndex:
 def drop_repeats(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of a batch whose text is new to the index, one per text, with all their columns.
 
-    Rows with a null id always stay.
+    Rows are told apart by id and text. Where both are repeated, one of the rows
+    stays, and so it is for a text that comes without any id.
     """
-    dropped = index.add(docs, id_col, text_col).where("not kept").select(F.col("id").alias("dropped_id"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("row_id"))
-    return rows.join(dropped, F.col("row_id") == F.col("dropped_id"), "left_anti").select("row.*")
+    dropped = index.add(docs, id_col, text_col).where("not kept").select(F.struct("id", "digest").alias("key"))
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.struct(F.col(id_col).cast("long").alias("id"), text_digest(text_col).alias("digest")).alias("key"),
+    )
+    return rows.join(dropped, "key", "left_anti").dropDuplicates(["key"]).select("row.*")

@@ -115,8 +115,13 @@ def test_exact_groups_over_two_batches(spark):
     assert index.add(table(spark, [])).count() == 0
 
 
-def test_drop_repeats_keeps_columns(spark):
-    docs = table(spark, [(1, "a"), (2, "a"), (3, "b"), (None, "a")])
+def test_drop_repeats_leaves_one_row_of_each_text(spark):
+    """Repeated rows, ids shared by different texts, and rows without an id."""
+    rows = [(1, "a"), (4, "a"), (None, "a"), (3, "b"), (4, "c"), (4, "c"), (4, "d"), (None, "e"), (None, "e"), (5, None), (6, "")]
+    docs = table(spark, rows)
     kept = drop_repeats(docs, DigestIndex(spark, buckets=4))
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "a"), (2, "a"), (3, "b")]
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [
+        ("", 6), ("a", 4), ("b", 3), ("c", 4), ("d", 4), ("e", None),
+    ]
+    assert drop_repeats(docs.limit(0), DigestIndex(spark, buckets=4)).count() == 0
