@@ -30,12 +30,14 @@ def tempered_rates(docs: DataFrame, source_col: str = "source", exponent: float
 
 
 def target_rates(sources: DataFrame, size: int | None = None) -> DataFrame:
-    """(source, rate) from (source, n, weight): rows per source and any non-negative weights."""
-    totals = sources.agg(F.sum("n").alias("rows"), F.sum("weight").alias("weights"))
-    wanted = F.coalesce(F.lit(size), F.col("rows"))
-    return sources.crossJoin(F.broadcast(totals)).select(
-        "source", (wanted * F.col("weight") / F.col("weights") / F.col("n")).alias("rate")
-    )
+    """(source, rate) from (source, n, weight): rows per source and any non-negative weights.
+
+    The rate is null where a source has no rows or no weight is above zero.
+    """
+    rows, weights = sources.agg(F.sum("n"), F.sum("weight").cast("double")).first()
+    total = F.lit(float(rows or 0) if size is None else float(size))
+    share = F.try_divide(F.col("weight").cast("double"), F.lit(weights))
+    return sources.select("source", F.try_divide(total * share, F.col("n")).alias("rate"))
 
 
 def _with_distribution(rates: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from logbrook.llm.mixing import mix_sources, tempered_rates
+from logbrook.llm.mixing import mix_sources, target_rates, tempered_rates
 from logbrook.session import table_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
@@ -40,6 +40,8 @@ def test_tempered_rates(spark):
     for source, n in (("a", 90), (None, 10)):
         assert math.isclose(found[source], 100 * weights[source] / sum(weights.values()) / n)
     assert tempered_rates(docs.limit(0)).count() == 0
+    idle = spark.createDataFrame([("a", 5, 0.0), ("b", 0, 0.0)], "source string, n long, weight double")
+    assert {r.rate for r in target_rates(idle).collect()} == {None}
 
 
 def test_pipeline_stages(spark, scratch):
