@@ -6,6 +6,8 @@ A word is a maximal run of non-white-space characters kept as written, so
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,9 +102,17 @@ def text_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_without_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word count without stand-alone punctuation symbols."""
-    counts, _ = word_count_without(_lines(spark, data_dir))
-    return counts
+    """Word count without stand-alone punctuation symbols; logs how many were dropped.
+
+    The counts of all words are written first, so the symbols are counted in the same pass.
+    """
+    counts, path = word_count(_lines(spark, data_dir)), run_dir(spark, "word_count_without_symbols")
+    counts.write.parquet(path)
+    counts = spark.read.schema(counts.schema).parquet(path)
+    is_symbol = F.col("word").isin(STOP_SYMBOLS)
+    dropped = counts.where(is_symbol).agg(F.sum("count")).first()[0] or 0
+    logging.getLogger(__name__).warning("%d %s dropped", dropped, "stand-alone symbols")
+    return counts.where(~is_symbol)
 
 
 def word_count_text_export_job(spark: SparkSession, data_dir: str, path: str | None = None,

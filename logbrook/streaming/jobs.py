@@ -197,13 +197,17 @@ def device_stats_job(spark: SparkSession, data_dir: str, threshold: float = 30,
     return _run_snapshot(spark, stats, _folders(spark, "stream_device_stats", checkpoint, output))
 
 
-def device_minute_stats_job(spark: SparkSession, data_dir: str,
+def device_minute_stats_job(spark: SparkSession, data_dir: str, watermark: str = "1 day",
                             checkpoint: str | None = None, output: str | None = None) -> DataFrame:
-    """Complete mode: per-minute signal statistics per device type, by reading time."""
+    """Per-minute signal statistics per device type, by reading time; the last update of each.
+
+    A minute is closed, and leaves the state, once readings are ``watermark`` past it.
+    """
     ss = stream_session(spark)
     readings = parsers.device_readings(topic_stream(ss, data_dir, "device-signal"))
-    stats = transforms.device_minute_stats(readings)
-    return _run_snapshot(spark, stats, _folders(spark, "stream_device_minute_stats", checkpoint, output))
+    stats = transforms.device_minute_stats(readings.withWatermark("reading_time", watermark))
+    return _run_updates(spark, stats, _folders(spark, "stream_device_minute_stats", checkpoint, output),
+                        ["window_start", "window_end", "deviceType"])
 
 
 def device_stats_sql_job(spark: SparkSession, data_dir: str, threshold: float = 30,
@@ -215,13 +219,17 @@ def device_stats_sql_job(spark: SparkSession, data_dir: str, threshold: float =
     return _run_snapshot(spark, stats, _folders(spark, "stream_device_stats_sql", checkpoint, output))
 
 
-def station_call_stats_job(spark: SparkSession, data_dir: str,
+def station_call_stats_job(spark: SparkSession, data_dir: str, watermark: str = "1 day",
                            checkpoint: str | None = None, output: str | None = None) -> DataFrame:
-    """Complete mode: hourly call outcomes and successful talk time per station."""
+    """Hourly call outcomes and successful talk time per station; the last update of each.
+
+    An hour is closed, and leaves the state, once calls are ``watermark`` past it.
+    """
     ss = stream_session(spark)
     calls = parsers.call_records(topic_stream(ss, data_dir, "station-log"))
-    stats = transforms.station_call_stats(calls)
-    return _run_snapshot(spark, stats, _folders(spark, "stream_station_call_stats", checkpoint, output))
+    stats = transforms.station_call_stats(calls.withWatermark("call_time", watermark))
+    return _run_updates(spark, stats, _folders(spark, "stream_station_call_stats", checkpoint, output),
+                        ["window_start", "window_end", "station_id"])
 
 
 def call_filter_job(spark: SparkSession, data_dir: str,

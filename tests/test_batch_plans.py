@@ -224,3 +224,21 @@ def test_search_report_outputs_equal_separate_queries(spark, sf001):
     assert_same_rows(rows_of(outs["hourly_traffic"]), rows_of(search.hourly_traffic(clicks)))
     assert_same_rows(rows_of(outs["click_stats"]), rows_of(search.click_stats(search.user_query_clicks(clicks))))
     assert_same_rows(rows_of(outs["top_terms"]), rows_of(search.top_terms(clicks, dictionary)))
+
+
+def test_parse_jobs_log_dropped_counts(spark, scratch, caplog):
+    """Made-up lines, one or two of them malformed; and empty tables."""
+    from logbrook.plans import ratings, search, text
+
+    tables = {
+        "text_lines": ["a , b", ". hive, a"], "rating_lines": ["u\ti\t3\t9", "u\ti\tx\t9", ""], "click_log": ["broken"],
+    }
+    jobs = [text.word_count_without_symbols_job, ratings.ratings_parse_job, search.parse_log_job]
+    for folder, lines, counts in ((scratch + "/some", slice(None), [(3, 2), (1, 2), (0, 1)]), (scratch + "/none", slice(0), [(0, 0)] * 3)):
+        for name, rows in tables.items():
+            df = spark.createDataFrame([(r,) for r in rows[lines]], "value string")
+            df.write.parquet(f"{folder}/{name}.parquet")
+        for job, (kept, dropped) in zip(jobs, counts):
+            caplog.clear()
+            assert job(spark, folder).count() == kept
+            assert [r.args[0] for r in caplog.records if r.name.startswith("logbrook")] == [dropped]
