@@ -10,6 +10,7 @@ occurrence within the edit budget is missed.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -120,6 +121,26 @@ class PassageIndex:
         return found
 
 
+def passage_indexes(
+    benchmark: DataFrame,
+    item_col: str = "item_id",
+    text_col: str = "text",
+    edit_rate: float = 0.1,
+    block_chars: int = 4_000_000,
+) -> Iterator[PassageIndex]:
+    """Indexes that together hold all passages, each of about ``block_chars`` characters.
+
+    An index of that size always fits a task, however large the benchmark is.
+    """
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).cast("string").alias("text"))
+    items = items.where(F.length("text") >= GRAM)
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = size // block_chars + 1
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
+        yield PassageIndex([(r.item, r.text) for r in own.collect()], edit_rate)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -136,21 +157,12 @@ def find_leaks(
     passage's characters may be edited. There is one row per document row and
     passage. Passages shorter than 8 characters say nothing about a leak and
     are ignored, as are null ones. A benchmark of more than ``block_chars``
-    characters is searched for in several blocks of about that size, so its
-    index always fits a task.
+    characters is searched for in several blocks of about that size.
     """
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text"))
-    items = items.where(F.length("text") >= GRAM)
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // block_chars + 1
     picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        index = PassageIndex([(r.item, r.text) for r in own.collect()], edit_rate)
-        part = picked.mapInArrow(_searcher(index), "id long, item long, edits int")
-        found = part if found is None else found.unionByName(part)
-    return found
+    indexes = passage_indexes(benchmark, item_col, item_text_col, edit_rate, block_chars)
+    parts = [picked.mapInArrow(_searcher(index), "id long, item long, edits int") for index in indexes]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def _searcher(index: PassageIndex):
@@ -168,11 +180,23 @@ def _searcher(index: PassageIndex):
     return scan
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows whose document holds no benchmark passage, with all their columns.
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", edit_rate: float = 0.1, block_chars: int = 4_000_000
+) -> DataFrame:
+    """The rows whose text holds no benchmark passage, with all their columns.
 
-    Rows with a null id always stay.
+    Passages are found as by ``find_leaks``. Each row is judged by its own text,
+    so ids may be null or repeated, and no row is shuffled.
     """
-    leaked = find_leaks(docs, benchmark, id_col, text_col).select(F.col("id").alias("leaked_id"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("row_id"))
-    return rows.join(leaked, F.col("row_id") == F.col("leaked_id"), "left_anti").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    for index in passage_indexes(benchmark, edit_rate=edit_rate, block_chars=block_chars):
+        rows = rows.where(~_holds_passage(index)("text"))
+    return rows.select("row.*")
+
+
+def _holds_passage(index: PassageIndex):
+    @F.pandas_udf("boolean")
+    def holds(texts):
+        return texts.map(lambda text: bool(index.find(text))).astype(bool)
+
+    return holds

@@ -74,15 +74,17 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """(id, fp): the fingerprint of every document as a signed 64-bit number."""
+    """(id, content, fp): a hash of every text and its fingerprint, both as signed 64-bit numbers."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["id", "fp"])
+            fps = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], np.uint64)
+            columns = [batch.column(0), batch.column(1), pa.array(fps.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "content", "fp"])
 
-    picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return picked.mapInArrow(scan, "id long, fp long")
+    text = F.col(text_col).cast("string")
+    picked = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("content"), text.alias("text"))
+    return picked.mapInArrow(scan, "id long, content long, fp long")
 
 
 def syndrome(words: np.ndarray) -> np.ndarray:
@@ -143,8 +145,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most two bits.
 
-    Returns (id, fp, component) with one row per input row; ``component`` is
-    the smallest id of the group, the document's own included. Equal
+    Returns (id, content, fp, component) with one row per input row; ``content``
+    is a hash of the text, which tells rows of the same id apart, and ``component``
+    is the smallest id of the group, the document's own included. Equal
     fingerprints, those of empty and null texts among them, share a group. Ids
     should be unique integers; a row with a null id joins its group but never
     names it, and a group without any id has a null component.
@@ -156,15 +159,19 @@ def near_duplicates(
         "fp", "first", F.coalesce("component", "fp").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    return marked.join(rooted.join(named, "root").select("fp", "component"), "fp").select("id", "fp", "component")
+    return marked.join(rooted.join(named, "root").select("fp", "component"), "fp").select(
+        "id", "content", "fp", "component"
+    )
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """The input without near duplicates: the smallest id of each group stays.
 
-    Rows keep all their columns. Rows with a null id always stay.
+    Rows keep all their columns. Rows are told apart by id and text, so other
+    texts that share the id of a dropped one stay. Rows with a null id always stay.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle)
-    dropped = groups.where("id != component").select(F.col("id").alias("dropped_id"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("row_id"))
-    return rows.join(dropped, F.col("row_id") == F.col("dropped_id"), "left_anti").select("row.*")
+    dropped = groups.where("id != component").select(F.struct("id", "content").alias("key"))
+    key = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("content"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(dropped, "key", "left_anti").select("row.*")

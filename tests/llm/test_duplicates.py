@@ -88,6 +88,15 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates(docs.limit(0)).count() == keep_one(docs.limit(0)).count() == 0
 
 
+def test_other_texts_of_a_dropped_id_stay(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    rows = [(1, text), (2, text + " end"), (2, "something else entirely"), (None, text), (3, None), (3, "third")]
+    kept = keep_one(table(spark, rows))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, text), (1, text), (2, "something else entirely"), (3, ""), (3, "third"),
+    ]
+
+
 def test_components_of_long_paths_and_stars(spark):
     rng = random.Random(3)
     names = rng.sample(range(10_000), 400)

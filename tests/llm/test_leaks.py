@@ -52,6 +52,17 @@ def test_every_occurrence_within_the_budget(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in docs} - {doc for doc, _ in want}
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    passages = ["which of the seven lighthouses came first", "the harbour wall was built by hand"]
+    rows = [(1, f"so {passages[0]}?"), (1, "no leak here"), (None, f"then {passages[1]}."), (None, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    for block_chars in (4_000_000, 20):
+        kept = drop_leaks(docs, benchmark, block_chars=block_chars).collect()
+        assert sorted(map(str, kept)) == sorted(map(str, docs.where("text IS NULL OR text IN ('', 'no leak here')").collect()))
+    assert drop_leaks(docs, benchmark.limit(0)).count() == len(rows)
+
+
 def test_passage_deep_in_a_long_text_and_empty_tables(spark):
     passage = "the quick grey heron waits beside the cold river until dawn"
     text = "filler words here. " * 60_000 + passage[:30] + "x" + passage[30:] + " more" * 9
