@@ -16,12 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 17
 GRAMS = (3, 5)
 BLOCK = 1 << 20
+#: A training document; ``place`` orders the sample the same way on every run.
+SAMPLE = pa.schema(
+    [("place", pa.int64()), ("label", pa.int32()), ("upper", pa.int32()), ("buckets", pa.binary()), ("weights", pa.binary())]
+)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -57,21 +62,21 @@ def features(text: str | None) -> Iterator[np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct buckets of each text with their share of its features."""
+    """How often each text has which buckets, in four bytes for each distinct one.
+
+    ``buckets`` lists the distinct buckets in order, without their highest bit; it
+    is set from place ``upper`` on. ``weights`` are counts over the largest count.
+    """
     for batch in batches:
-        found = []
-        for text in batch.column(1):
+        rows = []
+        for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             counts = sum((np.bincount(b, minlength=BUCKETS) for b in features(text.as_py())), np.zeros(BUCKETS, int))
             used = np.flatnonzero(counts)
-            found.append((used.astype(np.int32), (counts[used] / max(counts.sum(), 1)).astype(np.float32)))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array([f.tobytes() for f, _ in found], pa.binary()),
-                pa.array([w.tobytes() for _, w in found], pa.binary()),
-            ],
-            ["label", "buckets", "shares"],
-        )
+            weights = (counts[used] / counts.max()).astype(np.float16) if len(used) else counts[used]
+            packed = used.astype(np.uint16).tobytes()
+            place = xxhash.xxh64_intdigest(packed) >> 1
+            rows.append((place, label, int(np.searchsorted(used, BUCKETS // 2)), packed, weights.tobytes()))
+        yield pa.RecordBatch.from_pylist([dict(zip(SAMPLE.names, r)) for r in rows], SAMPLE)
 
 
 @dataclass
@@ -115,17 +120,25 @@ class QualityModel:
         return scored.where(F.col("score") >= threshold).select("row.*")
 
 
-def fit(samples: list[tuple[int, np.ndarray, np.ndarray]], size: int = 16, epochs: int = 8, rate: float = 2.0) -> QualityModel:
-    """Train vectors and softmax layer on (label, buckets, shares) by stochastic gradient descent."""
+def fit(samples: pa.Table, size: int = 16, epochs: int = 8, rate: float = 2.0) -> QualityModel:
+    """Train vectors and softmax layer on packed documents by stochastic gradient descent."""
     rng = np.random.default_rng(1)
     vectors = rng.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     layer, bias = np.zeros((2, size), np.float32), np.zeros(2, np.float32)
-    steps = epochs * len(samples)
+    # Views of the table's own memory: the sample is held once.
+    docs = [
+        (label.as_py(), upper.as_py(), np.frombuffer(buckets.as_buffer(), np.uint16), np.frombuffer(weights.as_buffer(), np.float16))
+        for label, upper, buckets, weights in zip(*(samples[name] for name in SAMPLE.names[1:]))
+    ]
+    places = np.lexsort((samples["label"].to_numpy(), samples["place"].to_numpy()))
+    steps = epochs * len(docs)
     for step in range(steps):
-        if step % len(samples) == 0:
-            order = rng.permutation(len(samples))
-        label, buckets, shares = samples[order[step % len(samples)]]
-        mean = shares @ vectors[buckets]
+        if step % len(docs) == 0:
+            order = rng.permutation(places)
+        label, upper, halves, weights = docs[order[step % len(docs)]]
+        buckets, weights = halves.astype(np.int32), weights.astype(np.float32)
+        buckets[upper:] += BUCKETS // 2
+        mean = weights @ vectors[buckets] / max(weights.sum(), 1)
         odds = layer @ mean + bias
         error = np.exp(odds - odds.max())
         error /= error.sum()
@@ -134,8 +147,8 @@ def fit(samples: list[tuple[int, np.ndarray, np.ndarray]], size: int = 16, epoch
         back = error @ layer
         layer -= pace * np.outer(error, mean)
         bias -= np.float32(0.1) * pace * error
-        # Shares are small; scaling by their largest keeps rare buckets learning.
-        vectors[buckets] -= np.outer(pace * shares / max(shares.max(initial=0), 1e-9), back)
+        # Weights reach 1 in every document, which keeps rare buckets learning.
+        vectors[buckets] -= np.outer(pace * weights, back)
     return QualityModel((vectors @ (layer[1] - layer[0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
@@ -155,7 +168,7 @@ def train_quality(
     """Train on at most ``sample_size`` labelled documents that aren't held out.
 
     The sample is the same on every run: the ids with the smallest hashes. Only
-    its bucket counts reach the driver, at most 1 MB a document however long
+    its bucket counts reach the driver, at most half a MB a document however long
     the text is. Rows without a label of 0 or 1 or without an id are ignored.
     """
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(id_col))
@@ -166,9 +179,5 @@ def train_quality(
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = texts.join(F.broadcast(sample), F.col("id") == F.col("sample_id")).select("label", "text")
-    found = rows.mapInArrow(_counted, "label int, buckets binary, shares binary").toArrow()
-    samples = [
-        (label, np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32))
-        for label, buckets, shares in zip(*(found.column(i).to_pylist() for i in range(3)))
-    ]
-    return fit(sorted(samples, key=lambda s: (s[0], s[1].tobytes())))
+    kinds = "place long, label int, upper int, buckets binary, weights binary"
+    return fit(rows.mapInArrow(_counted, kinds).toArrow())
