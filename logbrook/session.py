@@ -92,6 +92,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """What a file stream reads to follow a table of a folder, or those that match a pattern.
+
+    A table stored as a folder of part files is read as that folder, so that
+    its partition columns and committed files are known. A file stream can't
+    start from a single file, so that one is named by a pattern.
+    """
+    path = f"{folder.rstrip('/')}/{name}"
+    try:
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if where.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(where):
+            return path
+    except AttributeError:  # no JVM gateway (e.g. Spark Connect): the pattern matches folders too
+        pass
+    return f"{folder.rstrip('/')}/{{{name}}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))

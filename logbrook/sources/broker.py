@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logbrook.functions.text import utf8
+from logbrook.session import stream_path
 
 
 def _normalise(df: DataFrame) -> DataFrame:
@@ -31,21 +32,17 @@ def dump_stream(spark: SparkSession, folder: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """A folder of dump files as a stream; new files become new batches.
 
-    ``glob`` selects file names inside the folder; ``max_files_per_trigger``
-    caps each batch, the file-source counterpart of Kafka's
-    ``maxOffsetsPerTrigger``.
+    ``glob`` selects dumps inside the folder by name, each a file or a folder
+    of part files; ``max_files_per_trigger`` caps each batch, the file-source
+    counterpart of Kafka's ``maxOffsetsPerTrigger``.
     """
+    path = stream_path(spark, folder, glob) if glob else folder
     if schema is None:
-        probe = spark.read
-        if glob:
-            probe = probe.option("pathGlobFilter", glob)
-        schema = probe.parquet(folder).schema
+        schema = spark.read.parquet(path).schema
     r = spark.readStream.schema(schema)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _normalise(r.parquet(folder))
+    return _normalise(r.parquet(path))
 
 
 def kafka_stream(spark: SparkSession, servers: str, topics: str | list[str],

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logbrook.session import read_table, run_dir
+from logbrook.session import read_table, run_dir, stream_path
 from logbrook.sources import broker
 from logbrook.streaming import parsers, runner, transforms
 
@@ -54,13 +54,11 @@ def topic_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def text_stream(spark: SparkSession, folder: str, glob: str | None = "text_lines.parquet",
                 max_files: int | None = None) -> DataFrame:
-    """Lines (``value``) of Parquet text tables arriving in a folder."""
+    """Lines (``value``) of Parquet text tables, each a file or a folder of part files, arriving in a folder."""
     r = spark.readStream.schema("value string")
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
-    return r.parquet(folder)
+    return r.parquet(stream_path(spark, folder, glob) if glob else folder)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

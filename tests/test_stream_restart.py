@@ -35,6 +35,34 @@ def test_second_run_counts_only_new_messages(spark, scratch, monkeypatch, job):
         job(spark, source, checkpoint=scratch + "/cp")
 
 
+def test_tables_of_several_files(spark, sf0001, scratch):
+    for name in ("text_lines", "broker_messages"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.word_count_stream_job, jobs.batch_word_count_job, jobs.keyword_totals_job, jobs.offset_ranges_job):
+        want = rows_of(job(spark, sf0001))
+        assert want
+        assert_same_rows(rows_of(job(spark, scratch)), want)
+
+
+@pytest.mark.parametrize("by", [[], ["day"]])
+def test_second_run_reads_files_added_to_a_table(spark, scratch, by):
+    def add(*lines):
+        df = spark.createDataFrame([(line, 1) for line in lines], "value string, day int")
+        df.write.mode("append").partitionBy(*by).parquet(scratch + "/text_lines.parquet")
+
+    run = partial(jobs.word_count_stream_job, spark, scratch, checkpoint=scratch + "/cp", output=scratch + "/out")
+    add("tea fig", "tea")
+    assert sorted(map(tuple, run().collect())) == [("fig", 1), ("tea", 2)]
+    add("tea oak")
+    assert sorted(map(tuple, run().collect())) == [("fig", 1), ("oak", 1), ("tea", 3)]
+
+
+def test_dump_partitioned_by_topic(spark, scratch):
+    write_messages(spark, scratch + "/in", "search-log", searches("tea", "tea", "fig"))
+    spark.read.parquet(scratch + "/in").write.partitionBy("topic").parquet(scratch + "/broker_messages.parquet")
+    assert sorted(map(tuple, jobs.keyword_totals_job(spark, scratch).collect())) == [("fig", 1), ("tea", 2)]
+
+
 def test_topics_without_matching_messages(spark, scratch, monkeypatch):
     source = scratch + "/in"
     write_messages(spark, source, "other", ["x"])
