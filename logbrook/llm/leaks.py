@@ -2,7 +2,8 @@
 
 A passage of m characters that occurs with at most k edits still shares at
 least m - q + 1 - k*q of its q-character pieces (q-grams) with the text, all
-on neighbouring diagonals (text position minus passage position). Shared
+on neighbouring diagonals (text position minus passage position). Pieces are
+short enough, passage by passage, for that number to be positive. Shared
 q-grams are therefore counted in overlapping bands of diagonals; only bands that
 reach the bound are verified, by an alignment confined to the band. No
 occurrence within the edit budget is missed.
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 8  # a power of two
+#: The longest q-grams, and the shortest passages. Lengths of q-grams are powers of two.
+GRAM = 8
 SEGMENT = 1 << 20
 _FILTER_BITS = 20
 _BASE = 1099511628211
@@ -31,10 +33,10 @@ def normalized(text: str | None) -> np.ndarray:
     return np.frombuffer(plain.encode("utf-32-le", "replace"), np.uint32)
 
 
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
+def gram_hashes(codes: np.ndarray, gram: int = GRAM) -> np.ndarray:
     """A hash of the q-gram that starts at each position, from those of its halves."""
     hashes, size, base = codes.astype(np.uint64) + np.uint64(1), 1, _BASE
-    while size < GRAM:
+    while size < gram:
         if len(hashes) <= size:
             return np.empty(0, np.uint64)
         hashes = hashes[:-size] * np.uint64(base) + hashes[size:]
@@ -64,29 +66,61 @@ def band_distance(text: np.ndarray, passage: np.ndarray, low: int, width: int, b
 
 
 class PassageIndex:
-    """The q-grams of a block of benchmark passages."""
+    """A block of benchmark passages, with their q-grams by length."""
 
     def __init__(self, passages: list[tuple[int, str]], edit_rate: float):
-        self.ids = [i for i, _ in passages]
-        self.codes = [normalized(t) for _, t in passages]
+        if not 0 <= edit_rate < 1:
+            raise ValueError("edit_rate must be at least 0 and below 1")
+        long_enough = [(i, c) for i, c in ((i, normalized(t)) for i, t in passages) if len(c) >= GRAM]
+        self.ids = [i for i, _ in long_enough]
+        self.codes = [c for _, c in long_enough]
         sizes = np.array([len(c) for c in self.codes], np.int64)
-        # The bound has to leave at least one q-gram to look for.
-        self.budget = np.minimum((edit_rate * sizes).astype(np.int64), np.maximum(sizes - GRAM, 0) // GRAM)
-        self.bound = sizes - GRAM + 1 - self.budget * GRAM
-        grams = [gram_hashes(c) for c in self.codes]
-        every = np.concatenate([np.empty(0, np.uint64), *grams])
+        # A product such as 0.29 * 100 falls just short of the whole number.
+        self.budget = (edit_rate * sizes + 1e-9).astype(np.int64)
+        # The bound is positive for q-grams of up to this length.
+        longest = np.minimum(sizes // (self.budget + 1), GRAM)
+        gram = 1 << np.log2(longest).astype(np.int64)
+        self.bound = sizes - gram + 1 - self.budget * gram
+        self.tables = [GramTable(self, int(g), np.flatnonzero(gram == g)) for g in np.unique(gram)]
+
+    def find(self, text: str | None) -> dict[int, int]:
+        """Fewest edits by passage id, for passages within their budget."""
+        codes, found = normalized(text), {}
+        for table in self.tables:
+            for start in range(0, len(codes), table.segment):
+                part = codes[start : start + table.segment + table.overlap]
+                for which, strip in table.bands(part):
+                    # An occurrence may begin one strip before its shared q-grams.
+                    size = int(self.budget[which]) + 1
+                    edits = band_distance(part, self.codes[which], (strip - 1) * size, 3 * size, size - 1)
+                    if edits <= self.budget[which]:
+                        key = self.ids[which]
+                        found[key] = min(edits, found.get(key, edits))
+        return found
+
+
+class GramTable:
+    """The q-grams of those passages of an index whose q-grams have ``gram`` characters."""
+
+    def __init__(self, index: PassageIndex, gram: int, members: np.ndarray):
+        self.gram, self.budget, self.bound = gram, index.budget, index.bound
+        self.overlap = 2 * max(len(index.codes[i]) for i in members)
+        # Short q-grams are common, so fewer characters are searched at a time.
+        self.segment = max(SEGMENT >> 2 * (GRAM - gram), self.overlap)
+        grams = [gram_hashes(index.codes[i], gram) for i in members]
+        every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
-        self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
+        self.passage = np.repeat(members, [len(g) for g in grams])[order]
+        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def _bands(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
+    def bands(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
         """(passage, strip) where a strip of diagonals and the next one together reach the bound."""
-        hashes = gram_hashes(codes)
+        hashes = gram_hashes(codes, self.gram)
         at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
-        if not len(at) or not len(self.grams):
+        if not len(at):
             return
         gram = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
         found = self.grams[gram] == hashes[at]
@@ -94,7 +128,7 @@ class PassageIndex:
         times = self.count[gram]
         entry = np.arange(times.sum()) + np.repeat(self.first[gram] - (np.cumsum(times) - times), times)
         passage, place, at = self.passage[entry], self.place[entry], np.repeat(at, times)
-        likely = np.bincount(passage, minlength=len(self.ids)) >= self.bound
+        likely = np.bincount(passage, minlength=len(self.bound)) >= self.bound
         chosen = likely[passage]
         passage, place, at = passage[chosen], place[chosen], at[chosen]
         strip = (at - place) // (self.budget[passage] + 1) + (1 << 39)
@@ -105,21 +139,6 @@ class PassageIndex:
         for key in keys[with_next >= self.bound[keys >> 40]].tolist():
             yield key >> 40, (key & ((1 << 40) - 1)) - (1 << 39)
 
-    def find(self, text: str | None) -> dict[int, int]:
-        """Fewest edits by passage id, for passages within their budget."""
-        codes, found = normalized(text), {}
-        overlap = 2 * max((len(c) for c in self.codes), default=0)
-        for start in range(0, max(len(codes), 1), SEGMENT):
-            part = codes[start : start + SEGMENT + overlap]
-            for which, strip in self._bands(part):
-                # An occurrence may begin one strip before its shared q-grams.
-                size = int(self.budget[which]) + 1
-                edits = band_distance(part, self.codes[which], (strip - 1) * size, 3 * size, size - 1)
-                if edits <= self.budget[which]:
-                    key = self.ids[which]
-                    found[key] = min(edits, found.get(key, edits))
-        return found
-
 
 def passage_indexes(
     benchmark: DataFrame,

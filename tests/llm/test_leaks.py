@@ -2,7 +2,7 @@
 
 import random
 
-from logbrook.llm.leaks import GRAM, drop_leaks, find_leaks
+from logbrook.llm.leaks import GRAM, PassageIndex, drop_leaks, find_leaks
 
 
 def fewest_edits(text, passage):
@@ -40,7 +40,7 @@ def test_every_occurrence_within_the_budget(spark):
         for item, passage in passages:
             if item is not None and len(passage or "") >= GRAM:
                 edits = fewest_edits(plain, passage)
-                if edits <= min(len(passage) // 10, (len(passage) - GRAM) // GRAM):
+                if edits <= len(passage) // 10:
                     want[doc, item] = edits
     table = spark.createDataFrame([(i, t, "x", 1) for i, t in docs], "doc_id long, text string, id string, item int")
     benchmark = spark.createDataFrame(passages, "item_id long, text string")
@@ -52,6 +52,20 @@ def test_every_occurrence_within_the_budget(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in docs} - {doc for doc, _ in want}
 
 
+def test_full_budget_at_every_length_and_rate():
+    rng = random.Random(2)
+    for percent in (0, 10, 13, 29, 45):
+        for size in range(GRAM, 45):
+            passage = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+            edits = size * percent // 100
+            text = list(passage)
+            for i in range(edits):  # spread evenly, so that the pieces left between them are shortest
+                text[(i + 1) * size // (edits + 1)] = "#"
+            found = PassageIndex([(1, passage)], percent / 100).find("0" * 5000 + "".join(text) + "0" * 50)
+            assert found == {1: edits}, (percent, size)
+    assert PassageIndex([(1, "a          b")], 0.1).find("a b") == {}
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     passages = ["which of the seven lighthouses came first", "the harbour wall was built by hand"]
     rows = [(1, f"so {passages[0]}?"), (1, "no leak here"), (None, f"then {passages[1]}."), (None, None), (2, "")]
