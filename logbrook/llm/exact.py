@@ -37,6 +37,16 @@ class DigestIndex:
         self.table = table or f"digest_index_{uuid.uuid4().hex[:12]}"
         self.path = path or run_dir(spark, self.table)
 
+    def _known(self) -> DataFrame:
+        """The index table, created empty or over the files of its folder where the catalog lacks it."""
+        if not self.spark.catalog.tableExists(self.table):
+            place = self.path.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE {self.table} ({INDEX_SCHEMA}) USING parquet "
+                f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{place}'"
+            )
+        return self.spark.table(self.table)
+
     def _append(self, rows: DataFrame) -> None:
         (
             rows.repartition(self.buckets, "digest")
@@ -68,10 +78,8 @@ class DigestIndex:
         found = digests.groupBy("digest").agg(
             F.max("id").alias("keep_id"), F.count("*").alias("group_size")
         )
-        if self.spark.catalog.tableExists(self.table):
-            known = self.spark.table(self.table).select("digest")
-            found = found.join(known.hint("merge"), "digest", "left_anti")
-        self._append(found)
+        known = self._known().select("digest")
+        self._append(found.join(known.hint("merge"), "digest", "left_anti"))
         # Read by path, the index is an ordinary table: the join shuffles both
         # sides and Spark can split a digest that holds much of the batch.
         index = self.spark.read.schema(INDEX_SCHEMA).parquet(self.path)

@@ -124,6 +124,15 @@ def test_exact_groups_over_two_batches(spark):
     assert index.add(table(spark, [])).count() == 0
 
 
+def test_first_batch_meets_the_texts_in_the_folder_of_an_index(spark):
+    """An index outlives the catalog that named its table; every batch is compared with it."""
+    old = DigestIndex(spark, buckets=4)
+    assert old.add(table(spark, [(1, "a"), (2, "b")])).where("kept").count() == 2
+    again = DigestIndex(spark, path=old.path, buckets=4)
+    found = again.add(table(spark, [(8, "a"), (9, "c")])).collect()
+    assert sorted((r.id, r.keep_id, r.kept) for r in found) == [(8, 1, False), (9, 9, True)]
+
+
 def test_drop_repeats_leaves_one_row_of_each_text(spark):
     """Repeated rows, ids shared by different texts, and rows without an id."""
     rows = [(1, "a"), (4, "a"), (None, "a"), (3, "b"), (4, "c"), (4, "c"), (4, "d"), (None, "e"), (None, "e"), (5, None), (6, "")]
