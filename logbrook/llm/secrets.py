@@ -259,12 +259,22 @@ def tagged_spans(text: str, model: Tagger, codes: TokenCodes) -> list[tuple[int,
     return spans
 
 
+def _covered(text: str, start: int, end: int, spans: list[tuple[int, int, int]]) -> bool:
+    """Whether pattern spans, in order, hold all characters of a tagged span that a secret can have."""
+    for s, _, e in spans:
+        if s < end and start < e:
+            if _CORE.search(text, start, max(s, start)):
+                return False
+            start = e
+    return start >= end or not _CORE.search(text, start, end)
+
+
 def find_secrets(docs: DataFrame, model: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All secrets of every document: (id, spans).
 
     ``spans`` lists (kind, start, end) in code points, the end exclusive, by
     start and then by kind: assign, access, hex, tagged. Pattern matches are
-    always kept; a tagged span is added where it touches none of them. A null
+    always kept; a tagged span is added unless they cover all of it. A null
     text counts as empty, and a text without secrets has an empty list.
     """
 
@@ -278,7 +288,7 @@ def find_secrets(docs: DataFrame, model: Tagger, id_col: str = "doc_id", text_co
                 extra = [
                     (start, 3, end)
                     for start, end in tagged_spans(text, model, codes)
-                    if not any(s < end and start < e for s, _, e in spans)
+                    if not _covered(text, start, end, spans)
                 ]
                 found.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(spans + extra)])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 
 from logbrook.llm.quality import held_out, train_quality
-from logbrook.llm.secrets import Tagger, TokenCodes, find_secrets, pattern_spans, tagged_spans, train_tagger
+from logbrook.llm.secrets import Tagger, TokenCodes, find_secrets, pattern_spans, tagged_spans, token_code, train_tagger
 from logbrook.llm.tokens import SPACE, TrieCounter, count_tokens
 
 GOOD = "the river carried small boats past quiet gardens while people talked about the harvest and old letters".split()
@@ -96,6 +96,18 @@ def test_secrets_that_no_pattern_covers(spark):
     assert find_secrets(docs.limit(0), train_tagger(docs.limit(0))).count() == 0
 
 
+def test_secrets_that_reach_beyond_a_pattern_match(spark):
+    """Made-up keys; a tagger that takes every long mixed token for a secret."""
+    key = "Zk9QpXwZ" + "0123456789abcdef" + "TrVbNm42"
+    model = Tagger(np.zeros((4, 1 << 12, 3)), np.zeros((4, 3)), np.zeros((3, 3)))
+    model.files[:, 0] = 1
+    model.tables[0][token_code(key) >> 12, 1] = 9
+    texts = [f"use {key} here", f"password={key}", f"use {'0123456789abcdef' * 2} here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_secrets(docs, model).collect()}
+    assert found == {0: [("tagged", 4, 36), ("hex", 12, 28)], 1: [("assign", 0, 41), ("hex", 17, 33)], 2: [("hex", 4, 36)]}
+
+
 def plain_count(word, pieces, byte_score):
     """Tokens of the best segmentation, found anew for each word."""
     best = [(0.0, 0)]
