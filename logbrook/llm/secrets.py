@@ -132,7 +132,10 @@ class Tagger:
 
 
 def fit(rows: np.ndarray, files: np.ndarray, tags: np.ndarray, epochs: int = 10, rate: float = 2.0) -> Tagger:
-    """Maximise the likelihood of tagged chunks of equal length by stochastic gradient steps."""
+    """Maximise the likelihood of tagged chunks of equal length by stochastic gradient steps.
+
+    Shorter chunks are filled up with rows of -1, tagged as outside, which have no effect.
+    """
     model = Tagger(np.zeros((4, SHAPES, 3)), np.zeros((FILES, 3)), np.zeros((3, 3)))
     model.files[:, OUTSIDE] = 2.0
     rng = np.random.default_rng(1)
@@ -145,7 +148,10 @@ def fit(rows: np.ndarray, files: np.ndarray, tags: np.ndarray, epochs: int = 10,
 
 def _step(model: Tagger, rows: np.ndarray, files: np.ndarray, tags: np.ndarray, rate: float) -> None:
     """One gradient step: what was seen minus what the model expects, by forward and backward sums."""
-    scores = model.scores(rows, files[:, None])
+    real = rows[:, :, 0] >= 0
+    scores = np.where(real[:, :, None], model.scores(rows, files[:, None]), (0, -1e9, -1e9))
+    follows = real[:, 1:, None, None]
+    moves = follows * model.moves
     length = rows.shape[1]
 
     def total(x: np.ndarray, axis: int) -> np.ndarray:
@@ -155,16 +161,16 @@ def _step(model: Tagger, rows: np.ndarray, files: np.ndarray, tags: np.ndarray,
     ahead, behind = np.empty_like(scores), np.zeros_like(scores)
     ahead[:, 0] = scores[:, 0]
     for i in range(1, length):
-        ahead[:, i] = total(ahead[:, i - 1, :, None] + model.moves, 1) + scores[:, i]
+        ahead[:, i] = total(ahead[:, i - 1, :, None] + moves[:, i - 1], 1) + scores[:, i]
     for i in range(length - 2, -1, -1):
-        behind[:, i] = total(model.moves + (scores[:, i + 1] + behind[:, i + 1])[:, None, :], 2)
+        behind[:, i] = total(moves[:, i] + (scores[:, i + 1] + behind[:, i + 1])[:, None, :], 2)
     norm = total(ahead[:, -1], 1)
     error = np.eye(3)[tags] - np.exp(ahead + behind - norm[:, None, None])
-    pairs = np.exp(
-        ahead[:, :-1, :, None] + model.moves + (scores[:, 1:] + behind[:, 1:])[:, :, None, :] - norm[:, None, None, None]
+    pairs = follows * np.exp(
+        ahead[:, :-1, :, None] + moves + (scores[:, 1:] + behind[:, 1:])[:, :, None, :] - norm[:, None, None, None]
     )
     seen = np.zeros((3, 3))
-    np.add.at(seen, (tags[:, :-1], tags[:, 1:]), 1)
+    np.add.at(seen, (tags[:, :-1], tags[:, 1:]), real[:, 1:].astype(float))
     pace = rate / len(rows)
     model.moves += pace * (seen - pairs.sum(axis=(0, 1)))
     np.add.at(model.files, files, pace * error.sum(axis=1))
@@ -179,28 +185,46 @@ def _value_spans(text: str) -> list[tuple[int, int]]:
     ]
 
 
+def _blocks(text: str) -> Iterator[tuple[int, str]]:
+    """A text in blocks of about a million characters that end at white space, with their starts."""
+    low = 0
+    while low < len(text):
+        high = low + BLOCK
+        if high < len(text):
+            gap = re.compile(r"\s").search(text, high)
+            high = gap.start() if gap else len(text)
+        yield low, text[low:high]
+        low = high
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tagged chunks for training: up to eight around secrets of a text, and its middle one."""
+    """Tagged chunks for training: up to eight around secrets of each block of a text, and its middle one."""
     codes = TokenCodes()
     for batch in batches:
         found = []
         for value in batch.column(0):
-            text = (value.as_py() or "")[:BLOCK]
-            places = [(m.start(), m.end()) for m in re.finditer(r"\S+", text)]
-            if len(places) < CHUNK:
-                continue
-            tags = np.zeros(len(places), np.int8)
-            starts = np.array([s for s, _ in places])
-            ends = np.array([e for _, e in places])
-            for start, end in _value_spans(text):
-                inside = np.flatnonzero((ends > start) & (starts < end))
-                tags[inside] = INSIDE
-                tags[inside[:1]] = BEGIN
-            rows = context(codes.of([text[s:e] for s, e in places]))
-            near = np.clip(np.flatnonzero(tags == BEGIN)[:8] - CHUNK // 2, 0, len(tags) - CHUNK)
-            for at in {(len(tags) - CHUNK) // 2, *near.tolist()}:
-                part = slice(at, at + CHUNK)
-                found.append((rows[part].astype(np.int16).tobytes(), file_feature(text), tags[part].tobytes()))
+            text = value.as_py() or ""
+            secrets, file = _value_spans(text), file_feature(text)
+            for low, block in _blocks(text):
+                places = [(low + m.start(), low + m.end()) for m in re.finditer(r"\S+", block)]
+                if not places:
+                    continue
+                tags = np.zeros(len(places), np.int8)
+                starts = np.array([s for s, _ in places])
+                ends = np.array([e for _, e in places])
+                for start, end in secrets:
+                    if start < low + len(block) and end > low:
+                        inside = np.flatnonzero((ends > start) & (starts < end))
+                        tags[inside] = INSIDE
+                        tags[inside[:1]] = BEGIN
+                rows = context(codes.of([text[s:e] for s, e in places]))
+                if (missing := CHUNK - len(places)) > 0:
+                    rows = np.pad(rows, ((0, missing), (0, 0)), constant_values=-1)
+                    tags = np.pad(tags, (0, missing))
+                near = np.clip(np.flatnonzero(tags == BEGIN)[:8] - CHUNK // 2, 0, len(tags) - CHUNK)
+                for at in {(len(tags) - CHUNK) // 2, *near.tolist()}:
+                    part = slice(at, at + CHUNK)
+                    found.append((rows[part].astype(np.int16).tobytes(), file, tags[part].tobytes()))
         kinds = (pa.binary(), pa.int32(), pa.binary())
         yield pa.RecordBatch.from_arrays(
             [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], ["rows", "file", "tags"]
@@ -212,7 +236,8 @@ def train_tagger(
 ) -> Tagger:
     """Train on at most ``sample_size`` documents, those whose ids have the smallest hashes.
 
-    The driver receives at most nine chunks of 32 hashed tokens a document.
+    The driver receives at most nine chunks of 32 hashed tokens for each million
+    characters of a document.
     """
     ids = docs.select(F.col(id_col).alias("sample_id")).where("sample_id IS NOT NULL")
     sample = ids.orderBy(F.xxhash64("sample_id")).limit(sample_size)
@@ -233,13 +258,8 @@ def tagged_spans(text: str, model: Tagger, codes: TokenCodes) -> list[tuple[int,
 
     Texts of more than a million characters are tagged in blocks that end at white space.
     """
-    spans, low, file = [], 0, file_feature(text)
-    while low < len(text):
-        high = low + BLOCK
-        if high < len(text):
-            gap = re.compile(r"\s").search(text, high)
-            high = gap.start() if gap else len(text)
-        block = text[low:high]
+    spans, file = [], file_feature(text)
+    for low, block in _blocks(text):
         tokens = block.split()
         if tokens:
             tags = dict(model.tag(model.scores(context(codes.of(tokens)), file)))
@@ -255,7 +275,6 @@ def tagged_spans(text: str, model: Tagger, codes: TokenCodes) -> list[tuple[int,
                         else:
                             spans.append((start, end))
                         begun = i
-        low = high
     return spans
 
 

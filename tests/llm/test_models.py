@@ -6,9 +6,12 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
 from logbrook.llm.quality import held_out, train_quality
-from logbrook.llm.secrets import Tagger, TokenCodes, find_secrets, pattern_spans, tagged_spans, token_code, train_tagger
+from logbrook.llm.secrets import (
+    Tagger, TokenCodes, _chunks, find_secrets, fit, pattern_spans, tagged_spans, token_code, train_tagger,
+)
 from logbrook.llm.tokens import SPACE, TrieCounter, count_tokens
 
 GOOD = "the river carried small boats past quiet gardens while people talked about the harvest and old letters".split()
@@ -108,6 +111,24 @@ def test_secrets_that_reach_beyond_a_pattern_match(spark):
     assert found == {0: [("tagged", 4, 36), ("hex", 12, 28)], 1: [("assign", 0, 41), ("hex", 17, 33)], 2: [("hex", 4, 36)]}
 
 
+def test_training_sees_short_texts_and_the_ends_of_long_ones():
+    """Made-up settings files with made-up passwords."""
+    short, late = "password = Zk9QpXwZTrVbNm42", "plain words " * 100_000 + "password = Zk9QpXwZTrVbNm42"
+    for text, chunks in ((short, 1), (late, 3), ("", 0), (" ", 0)):
+        (found,) = _chunks([pa.record_batch([pa.array([text])], ["text"])])
+        assert found.num_rows == chunks
+        assert sum(np.frombuffer(t, np.int8).tolist().count(1) for t in found.column(2).to_pylist()) == bool(chunks)
+
+
+def test_filled_up_chunks_train_the_same_tagger():
+    rng = np.random.default_rng(3)
+    rows, files, tags = rng.integers(0, 50, (40, 9, 4)), rng.integers(0, 4, 40), rng.integers(0, 3, (40, 9))
+    want = fit(rows, files, tags)
+    got = fit(np.pad(rows, ((0, 0), (0, 5), (0, 0)), constant_values=-1), files, np.pad(tags, ((0, 0), (0, 5))))
+    for name in ("tables", "files", "moves"):
+        assert np.allclose(getattr(got, name), getattr(want, name))
+
+
 def plain_count(word, pieces, byte_score):
     """Tokens of the best segmentation, found anew for each word."""
     best = [(0.0, 0)]
