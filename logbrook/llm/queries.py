@@ -16,6 +16,7 @@ from logbrook.llm.exact import DigestIndex
 from logbrook.llm.leaks import find_leaks
 from logbrook.llm.mixing import mix_sources, tempered_rates
 from logbrook.llm.passages import strip_repeated_passages
+from logbrook.llm.pieces import decode_ids, encode_texts
 from logbrook.llm.quality import held_out, train_quality
 from logbrook.llm.secrets import find_secrets, train_tagger
 from logbrook.llm.simhash import near_duplicates
@@ -72,17 +73,38 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "edits")
 
 
+def default_model() -> str:
+    """piece_bpe_32k.model in the folder that the environment variable TOKENIZER_DIR names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("give model_path, or name the folder of piece_bpe_32k.model in TOKENIZER_DIR")
+    return os.path.join(folder, "piece_bpe_32k.model")
+
+
 def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Tokens of documents: (doc_id, n_tokens).
 
-    ``model_path`` names a sentencepiece model, by default piece_bpe_32k.model
-    in the folder of the environment variable TOKENIZER_DIR.
+    ``model_path`` names a sentencepiece model, by default ``default_model()``.
     """
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = count_tokens(read_table(spark, data_dir, "documents"), load_pieces(path))
+    found = count_tokens(read_table(spark, data_dir, "documents"), load_pieces(model_path or default_model()))
     return found.withColumnRenamed("id", "doc_id")
 
 
+def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Documents as ids of a sentencepiece model and back: (doc_id, n_tokens, ids_sha256, decoded_sha256).
+
+    The digests are those of the comma-joined ids and of the text decoded from them.
+    """
+    path = model_path or default_model()
+    found = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), path), path)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in documents: pattern counts, a digest of the pattern spans, and all spans.
 
