@@ -22,7 +22,7 @@ SPACE = "▁"
 #: Longer words, such as rows of dashes, need too many rounds and are merged on a heap.
 LONG_WORD = 128
 #: Characters encoded at a time, and bytes that the words remembered by a task may take, about.
-BLOCK, REMEMBERED = 1 << 22, 1 << 27
+BLOCK, REMEMBERED = 1 << 20, 1 << 26
 _NONE = np.iinfo(np.int64).max
 
 
