@@ -63,6 +63,12 @@ def field(arr: Column, n: int) -> Column:
     return F.try_element_at(arr, F.lit(n))
 
 
+def number(c) -> Column:
+    """A plain number (digits, point, exponent) as a double; null for all else, such as '4d', 'NaN' or 'Infinity'."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+
+
 def utf8(c) -> Column:
     """Decode a binary column as UTF-8 text."""
     return F.decode(_col(c), "UTF-8")

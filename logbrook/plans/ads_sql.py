@@ -139,3 +139,12 @@ SELECT {REPORT_DAY_SQL} AS report_date, substring(requestdate, 12, 2) AS hour,
   count(*) FILTER (WHERE requestmode = 3) AS clicks
 FROM ad_log GROUP BY 2
 """
+
+REACH_FREQUENCY_SQL = f"""
+WITH enriched AS ({ENRICHED_AD_LOG_SQL}),
+a AS (
+  SELECT appname, ip_number, count(*) AS shows FROM enriched
+  WHERE requestmode = 2 AND iseffective = 1 AND ip_number IS NOT NULL GROUP BY appname, ip_number
+)
+SELECT {REPORT_DAY_SQL} AS report_date, appname, shows, count(*) AS addresses FROM a GROUP BY appname, shows
+"""

@@ -9,7 +9,7 @@ WITH s AS (
 )
 SELECT f[1] AS user_id, f[2] AS item_id, TRY_CAST(f[3] AS DOUBLE) AS rating, TRY_CAST(f[4] AS BIGINT) AS ts
 FROM s
-WHERE len(f) = 4 AND TRY_CAST(f[3] AS DOUBLE) IS NOT NULL
+WHERE len(f) = 4 AND regexp_full_match(f[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
   AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
 """
 

@@ -28,6 +28,28 @@ HOURLY_TRAFFIC_SQL = f"""
 SELECT substring(query_time, 1, 2) AS hour, count(*) AS count FROM ({PARSED_CLICKS_SQL}) GROUP BY 1
 """
 
+SEARCH_SESSIONS_SQL = rf"""
+WITH c AS (
+  SELECT user_id, query_words, query_time, epoch(CAST(query_time AS TIME)) AS t FROM ({PARSED_CLICKS_SQL})
+  WHERE regexp_full_match(query_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+),
+g AS (SELECT *, t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > 1800 AS pause FROM c),
+s AS (SELECT *, count(*) FILTER (WHERE pause) OVER (PARTITION BY user_id ORDER BY t) AS session FROM g)
+SELECT user_id, min(query_time) AS session_start, max(query_time) AS session_end, count(*) AS clicks,
+  count(DISTINCT query_words) AS queries
+FROM s GROUP BY user_id, session
+"""
+
+SEARCH_SUGGESTIONS_SQL = f"""
+WITH q AS (
+  SELECT lower(query_words) AS query, count(DISTINCT user_id) AS users FROM ({PARSED_CLICKS_SQL})
+  WHERE query_words <> '' GROUP BY 1 HAVING count(DISTINCT user_id) >= 2
+),
+t AS (SELECT unnest([query[1:n] FOR n IN range(1, length(query))]) AS typed, query, users FROM q)
+SELECT typed, CAST(row_number() OVER (PARTITION BY typed ORDER BY users DESC, query) AS INTEGER) AS rank, query, users
+FROM t QUALIFY rank <= 5
+"""
+
 TOP_TERMS_SQL = rf"""
 WITH RECURSIVE
 q AS (

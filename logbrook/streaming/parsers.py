@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logbrook.functions.text import field, split_fields, tokens
+from logbrook.functions.text import field, number, split_fields, tokens
 from logbrook.functions.timefmt import from_epoch_millis, parse_compact_millis, parse_timestamp
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
@@ -59,10 +59,51 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(alone, F.lit(False))
 
 
+def _search_fields(text: Column) -> Column:
+    """The four comma fields of a search-log message (trailing commas dropped), else null."""
+    f = split_fields(text, ",", drop_trailing_separators=True)
+    return F.when(F.size(f) == 4, f)
+
+
+def _call_fields(text: Column) -> Column:
+    """The six comma fields of a station-log message with a whole-number time and duration, else null."""
+    f = split_fields(text, ",")
+    whole = [field(f, n).rlike(WHOLE_NUMBER) & field(f, n).try_cast("bigint").isNotNull() for n in (5, 6)]
+    return F.when((F.size(f) == 6) & whole[0] & whole[1], f)
+
+
+def _timed_line(text: Column) -> Column:
+    """Time and words of a word-lines message, null without exactly these two fields or with another first one."""
+    f = split_fields(text, ",", drop_trailing_separators=True)
+    at = parse_timestamp(field(f, 1), "yyyy-MM-dd HH:mm:ss")
+    return F.when((F.size(f) == 2) & at.isNotNull(), F.struct(at.alias("event_time"), field(f, 2).alias("words")))
+
+
+def _identified(text: Column) -> Column:
+    """The text if it is one JSON object with an orderId, else null."""
+    known = F.from_json(text, "orderId string")["orderId"].isNotNull()
+    return F.when(is_json_object(text) & known, text)
+
+
+#: For each topic, what its parser reads of a message's text: null if the message is malformed.
+CONTENT = {
+    "search-log": _search_fields,
+    "station-log": _call_fields,
+    "word-lines": _timed_line,
+    "device-signal": lambda text: F.when(is_json_object(text), text),
+    "user-events": lambda text: F.when(is_json_object(text), text),
+    "order-events": _identified,
+}
+
+
+def _well_formed(msgs: DataFrame, topic: str) -> DataFrame:
+    """The topic's well-formed messages, with what was read of them in ``_f``."""
+    return msgs.withColumn("_f", CONTENT[topic](F.col("text"))).where(F.col("_f").isNotNull())
+
+
 def search_fields(msgs: DataFrame) -> DataFrame:
     """Search-log messages with exactly four comma fields (trailing commas dropped)."""
-    f = split_fields(F.col("text"), ",", drop_trailing_separators=True)
-    return msgs.withColumn("_f", f).where(F.size("_f") == 4)
+    return _well_formed(msgs, "search-log")
 
 
 def search_records(msgs: DataFrame) -> DataFrame:
@@ -86,21 +127,15 @@ def call_records(msgs: DataFrame) -> DataFrame:
     """Station call records: six fields, whole-number time (epoch ms) and duration.
 
     A time outside the years 1 to 9999 is null."""
-    f = split_fields(F.col("text"), ",")
-    t, d = field(f, 5), field(f, 6)
-    return (
-        msgs.withColumn("_f", f)
-        .where((F.size("_f") == 6) & t.rlike(WHOLE_NUMBER) & d.rlike(WHOLE_NUMBER)
-               & t.try_cast("bigint").isNotNull() & d.try_cast("bigint").isNotNull())
-        .select(
-            "partition", "offset",
-            field(F.col("_f"), 1).alias("station_id"),
-            field(F.col("_f"), 2).alias("caller"),
-            field(F.col("_f"), 3).alias("callee"),
-            field(F.col("_f"), 4).alias("status"),
-            from_epoch_millis(t).alias("call_time"),
-            d.try_cast("bigint").alias("duration_ms"),
-        )
+    f = F.col("_f")
+    return _well_formed(msgs, "station-log").select(
+        "partition", "offset",
+        field(f, 1).alias("station_id"),
+        field(f, 2).alias("caller"),
+        field(f, 3).alias("callee"),
+        field(f, 4).alias("status"),
+        from_epoch_millis(field(f, 5)).alias("call_time"),
+        field(f, 6).try_cast("bigint").alias("duration_ms"),
     )
 
 
@@ -122,14 +157,14 @@ def device_fields(msgs: DataFrame) -> DataFrame:
 def device_readings(msgs: DataFrame) -> DataFrame:
     """deviceType, device, a numeric signal and the reading time (epoch ms,
     null when not a whole number); invalid JSON and non-numeric signals dropped."""
-    j = F.from_json("text", DEVICE_SCHEMA)
+    j = F.from_json("_f", DEVICE_SCHEMA)
     return (
-        msgs.where(is_json_object(F.col("text")))
+        _well_formed(msgs, "device-signal")
         .select(j.alias("j"))
         .select(F.col("j.device").alias("device"), F.col("j.deviceType").alias("deviceType"),
-                F.col("j.signal").try_cast("double").alias("signal"),
+                number("j.signal").alias("signal"),
                 F.when(F.col("j.time").rlike(WHOLE_NUMBER), from_epoch_millis("j.time")).alias("reading_time"))
-        .where(F.col("signal").isNotNull() & ~F.isnan("signal"))
+        .where(F.col("signal").isNotNull())
     )
 
 
@@ -141,10 +176,10 @@ def money_text(c: Column) -> Column:
 
 
 def order_records(msgs: DataFrame) -> DataFrame:
-    """Orders parsed once from JSON: text fields, money as a number or numeric string."""
-    j = F.from_json("text", ORDER_SCHEMA)
+    """Orders with an id, as text fields; money is a number or a numeric string."""
+    j = F.from_json("_f", ORDER_SCHEMA)
     return (
-        msgs.where(is_json_object(F.col("text")))
+        _well_formed(msgs, "order-events")
         .select("partition", "offset", "timestamp", j.alias("j"))
         .select("partition", "offset", "timestamp", "j.*")
         .withColumn("orderStatus", F.col("orderStatus").try_cast("int"))
@@ -153,16 +188,11 @@ def order_records(msgs: DataFrame) -> DataFrame:
 
 def user_events(msgs: DataFrame) -> DataFrame:
     """eventTime, eventType, userID from valid JSON objects."""
-    j = F.from_json("text", USER_EVENT_SCHEMA)
-    return msgs.where(is_json_object(F.col("text"))).select(j.alias("j")).select("j.*")
+    j = F.from_json("_f", USER_EVENT_SCHEMA)
+    return _well_formed(msgs, "user-events").select(j.alias("j")).select("j.*")
 
 
 def timed_words(msgs: DataFrame) -> DataFrame:
     """event_time, word from 'yyyy-MM-dd HH:mm:ss,words' (trailing commas dropped)."""
-    f = split_fields(F.col("text"), ",", drop_trailing_separators=True)
-    ts = parse_timestamp(field(f, 1), "yyyy-MM-dd HH:mm:ss")
-    return (
-        msgs.select(F.size(f).alias("_n"), ts.alias("event_time"), field(f, 2).alias("_words"))
-        .where((F.col("_n") == 2) & F.col("event_time").isNotNull())
-        .select("event_time", F.explode(tokens("_words")).alias("word"))
-    )
+    lines = _well_formed(msgs, "word-lines").select("_f.event_time", F.col("_f.words").alias("_words"))
+    return lines.select("event_time", F.explode(tokens("_words")).alias("word"))

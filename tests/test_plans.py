@@ -9,13 +9,32 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _tables(spark, data_dir, *names):
+    return [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in names]
+
+
+def _funnel(spark, data_dir, dims, profile="standard"):
+    """The funnel as computed, before any report is stored."""
+    log, ranges = _tables(spark, data_dir, "ad_log", "ip_ranges")
+    rows = ads.enrich(log, ranges, "2026-03-07") if "province" in dims else log
+    return ads.funnel(rows, dims, "2026-03-07", profile)
+
+
 def test_no_python_in_pipelines(spark, sf0001):
-    jobs = [ads.region_kpi_job, ads.channel_kpi_job, ads.isp_kpi_job, ads.region_distribution_job,
-            search.top_terms_job, search.user_query_clicks_job, ratings.ratings_parse_job,
-            text.word_count_job, text.word_count_without_symbols_job, staff.average_salary_job]
-    for job in jobs:
-        plan = _plan(job(spark, sf0001))
-        assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+    log, ranges, ratings_lines, lines = _tables(spark, sf0001, "ad_log", "ip_ranges", "rating_lines", "text_lines")
+    computed = {
+        "region funnel": _funnel(spark, sf0001, ["province", "city"]),
+        "channel funnel": _funnel(spark, sf0001, ["channelid"], "strict"),
+        "region distribution": ads.region_distribution(ads.enrich(log, ranges, "2026-03-07"), "2026-03-07"),
+        "ratings": ratings.parse_ratings(ratings_lines)[0],
+        "words without symbols": text.word_count_without(lines)[0],
+    }
+    for job in (ads.isp_kpi_job, search.top_terms_job, search.user_query_clicks_job, text.word_count_job, staff.average_salary_job):
+        computed[job.__name__] = job(spark, sf0001)
+    for name, df in computed.items():
+        plan = _plan(df)
+        assert "EvalPython" not in plan and "PythonUDF" not in plan and "Scan" in plan, name
+        assert "ad_log" in plan or "funnel" not in name, name
     assert "ArrowEvalPython" in _plan(staff.lower_names_job(spark, sf0001))
 
 
@@ -23,7 +42,7 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     from logbrook.session import session_conf
 
     with session_conf(spark, "spark.sql.maxMetadataStringLength", "10000"):
-        plan = _plan(ads.channel_kpi_job(spark, sf0001))
+        plan = _plan(_funnel(spark, sf0001, ["channelid"], "strict"))
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
     assert "channelid" in schema and "winprice" in schema
     for unused in ("sessionid", "useragent", "appname", "requestdate"):
@@ -33,7 +52,7 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 
 def test_funnel_is_one_shuffle(spark, sf0001):
-    plan = _plan(ads.region_kpi_job(spark, sf0001))
+    plan = _plan(_funnel(spark, sf0001, ["province", "city"]))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
