@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from logbrook.session import read_table, run_dir, stream_path
 from logbrook.sources import broker
-from logbrook.streaming import parsers, runner, transforms
+from logbrook.streaming import keyed_state, parsers, replay, runner, transforms
+from logbrook.streaming.update_log import UpdateLog, latest_rows
 
 DUMP = "broker_messages.parquet"
 
@@ -93,8 +94,9 @@ def _run_snapshot(spark: SparkSession, stream: DataFrame, folders: tuple[str, st
 
 def _run_updates(spark: SparkSession, stream: DataFrame, folders: tuple[str, str], keys: list[str]) -> DataFrame:
     checkpoint, output = folders
-    runner.run_available(stream, checkpoint, "update", foreach_batch=runner.batch_partition_writer(output))
-    return runner.latest_per_key(runner.read_batches(spark, output, stream.schema), keys)
+    log = UpdateLog(output, stream.schema, latest_rows(keys))
+    runner.run_available(stream, checkpoint, "update", foreach_batch=log.write)
+    return log.read(spark)
 
 
 def _run_append(spark: SparkSession, stream: DataFrame, folders: tuple[str, str]) -> DataFrame:
@@ -130,11 +132,17 @@ def keyword_totals_job(spark: SparkSession, data_dir: str,
     return _run_snapshot(spark, totals, _folders(spark, "stream_keyword_totals", checkpoint, output))
 
 
-def keyword_updates_job(spark: SparkSession, data_dir: str,
+def keyword_updates_job(spark: SparkSession, data_dir: str, idle_ms: int | None = None,
                         checkpoint: str | None = None, output: str | None = None) -> DataFrame:
-    """Update mode: each batch emits only keywords seen in it; result is the last total per keyword."""
+    """Update mode: each batch emits only keywords seen in it; result is the last total per keyword.
+
+    With ``idle_ms``, a keyword not seen for so long is forgotten and starts again from 0.
+    """
     ss = stream_session(spark)
-    totals = transforms.keyword_totals(topic_stream(ss, data_dir, "search-log"))
+    if idle_ms:  # such a state asks for empty batches without end; it can wait for the next message
+        ss.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    search = topic_stream(ss, data_dir, "search-log")
+    totals = keyed_state.expiring_keyword_totals(search, idle_ms) if idle_ms else transforms.keyword_totals(search)
     return _run_updates(spark, totals, _folders(spark, "stream_keyword_updates", checkpoint, output), ["keyword"])
 
 
@@ -147,28 +155,33 @@ def keyword_region_totals_job(spark: SparkSession, data_dir: str,
     return _run_snapshot(spark, totals, _folders(spark, "stream_keyword_region_totals", checkpoint, output))
 
 
-def checkpoint_resume_job(spark: SparkSession, data_dir: str, files: int = 2,
-                          interval: str = "5 seconds") -> DataFrame:
+def checkpoint_resume_job(spark: SparkSession, data_dir: str, interval: str = "5 seconds", name: str = "keyword_totals",
+                          checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Keyword totals as a named query with a fixed trigger, stopped after its
-    first batch and restarted from the same checkpoint."""
-    from logbrook.streaming.replay import split_dump
+    first batch and restarted from the same checkpoint.
 
+    With ``checkpoint`` and ``output``, the query follows the table itself, one
+    file a batch, and a later call goes on where this one stopped. Without them,
+    the topic is first split in two, so that the stop falls between two batches.
+    """
     ss = stream_session(spark)
-    base = run_dir(spark, "stream_checkpoint_resume")
-    pattern = split_dump(
-        broker.read_dump(spark, f"{data_dir.rstrip('/')}/{DUMP}").where(F.col("topic") == "search-log"),
-        base + "/input", files,
-    )
-    checkpoint, out = base + "/checkpoint", base + "/out"
+    folders = _folders(spark, "stream_checkpoint_resume", checkpoint, output)
+    if checkpoint:
+        source = (data_dir, DUMP)
+    else:
+        messages = broker.read_dump(spark, f"{data_dir.rstrip('/')}/{DUMP}").where(F.col("topic") == "search-log")
+        source = (replay.split_dump(messages, folders[1] + "-input", 2), None)
+    checkpoint, out = folders
 
     def query():
-        s = broker.topic(broker.dump_stream(ss, pattern, max_files_per_trigger=1), "search-log")
-        return runner.start(transforms.keyword_totals(s), checkpoint, "complete", name="keyword_totals",
+        s = broker.topic(broker.dump_stream(ss, *source, max_files_per_trigger=1), "search-log")
+        return runner.start(transforms.keyword_totals(s), checkpoint, "complete", name=name,
                             foreach_batch=runner.snapshot_writer(out), trigger={"processingTime": interval})
 
-    q = query()
-    runner.wait_for_batches(q, 1)
-    q.stop()
+    if not runner.committed_batches(spark, out):
+        q = query()
+        runner.wait_for_batches(q, 1)
+        q.stop()
     q = query()
     q.processAllAvailable()
     q.stop()
@@ -300,17 +313,38 @@ def start_order_etl(records: DataFrame, ranges: DataFrame, checkpoint: str, *, s
     return runner.start(out, checkpoint, "append", fmt="parquet", path=folder, trigger=trigger)
 
 
-def order_etl_job(spark: SparkSession, data_dir: str, max_files: int | None = 1,
+def order_etl_job(spark: SparkSession, data_dir: str, max_messages: int = 1_000_000, stop_signal: str | None = None,
                   checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Open orders with region, as key and JSON value, appended to an output topic folder.
 
-    ``max_files`` caps each batch (the dump counterpart of Kafka's
-    ``maxOffsetsPerTrigger``).
+    The topic is handled in the order of its timestamps, at most ``max_messages``
+    a batch (the dump counterpart of Kafka's ``maxOffsetsPerTrigger``). If the
+    file ``stop_signal`` exists, the job ends after the current batch; called
+    again with the same folders, it goes on with the next one.
     """
+    checkpoint, output = _folders(spark, "stream_order_etl", checkpoint, output)
     ranges = read_table(spark, data_dir, "ip_ranges")
-    orders = parsers.order_records(topic_stream(spark, data_dir, "order-events", max_files))
-    out = transforms.open_orders_json(orders, ranges)
-    return _run_append(spark, out, _folders(spark, "stream_order_etl", checkpoint, output)).select("key", "value")
+    messages = broker.read_dump(spark, f"{data_dir.rstrip('/')}/{DUMP}").where(F.col("topic") == "order-events")
+    taken = output + "-input"
+
+    def etl(records: DataFrame) -> DataFrame:
+        return transforms.open_orders_json(parsers.order_records(broker.topic(records, "order-events")), ranges)
+
+    for part in replay.untaken_parts(messages, taken, max_messages, run_dir(spark, "order_parts")):
+        if stop_signal and runner.exists(spark, stop_signal):
+            break
+        part.write.mode("append").parquet(taken)
+        new = etl(broker.dump_stream(spark, taken, schema=messages.schema))
+        runner.run_available(new, checkpoint, "append", fmt="parquet", path=output)
+    return runner.read_or_empty(spark, output, etl(messages).schema).select("key", "value")
+
+
+def overdue_orders_job(spark: SparkSession, data_dir: str, limit_s: int = 1800,
+                       checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    """Orders that stay open for more than half an hour, each reported once, when its time is up."""
+    orders = parsers.order_records(topic_stream(stream_session(spark), data_dir, "order-events"))
+    late = keyed_state.overdue_orders(orders, limit_s)
+    return _run_append(spark, late, _folders(spark, "stream_overdue_orders", checkpoint, output))
 
 
 STORE_FIELDS = ["orderId", "userId", "orderTime", "ip", "orderMoney", "orderStatus", "province", "city"]
@@ -338,12 +372,9 @@ def order_store_job(spark: SparkSession, data_dir: str, checkpoint: str | None =
     etl_stream = spark.readStream.schema(etl.schema).parquet(output + "/etl")
     docs = store_documents(etl_stream)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        runner.batch_partition_writer(output + "/store")(latest_documents(batch), batch_id)
-
-    runner.run_available(docs, checkpoint + "/store", "append", foreach_batch=upsert)
-    stored = runner.read_batches(spark, output + "/store", docs.schema)
-    return latest_documents(stored).select(*STORE_FIELDS)
+    log = UpdateLog(output + "/store", docs.schema, latest_documents)
+    runner.run_available(docs, checkpoint + "/store", "append", foreach_batch=lambda b, i: log.write(latest_documents(b), i))
+    return log.read(spark).select(*STORE_FIELDS)
 
 
 def document_store_writer(target: str, id_col: str = "orderId", fmt: str = "es",

@@ -9,10 +9,14 @@ stream in controlled steps or to exercise stop and restart.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logbrook.operators.ordered import ranked
+from logbrook.streaming.runner import read_or_empty
+
 
 def split_dump(df: DataFrame, folder: str, parts: int, order: str = "timestamp") -> str:
     """Write ``df`` as ``parts`` sub-folders of ``folder`` by ranges of ``order``.
@@ -35,3 +39,18 @@ def split_dump(df: DataFrame, folder: str, parts: int, order: str = "timestamp")
         )
         time.sleep(1.0)  # distinct modification times, one second apart
     return f"{folder}/part-*/*.parquet"
+
+
+def untaken_parts(messages: DataFrame, taken: str, most: int, folder: str) -> Iterator[DataFrame]:
+    """Messages of a topic that aren't in the folder ``taken`` yet, in order of time, at most ``most`` at once.
+
+    The caller appends each part to ``taken``. Within a part, the messages of a
+    partition keep their order. ``folder`` is a new folder for the order of all.
+    """
+    known = read_or_empty(messages.sparkSession, taken, messages.schema).select("partition", "offset")
+    left = messages.select("timestamp", "partition", "offset").join(known, ["partition", "offset"], "left_anti")
+    order = ranked(left.withColumn("one", F.lit(1)), [F.col(c) for c in ("timestamp", "partition", "offset")], "one", folder)
+    new = messages.join(order.select("partition", "offset", "rank"), ["partition", "offset"])
+    for start in range(0, order.count(), most):
+        part = new.where(F.col("rank").between(start + 1, start + most)).select(messages.columns)
+        yield part.repartition("partition").sortWithinPartitions("partition", "offset")

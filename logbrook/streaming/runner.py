@@ -123,6 +123,20 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    where, fs = _fs(spark, path)
+    return fs.exists(where)
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batches that have been written to ``folder`` in full."""
+    path, fs = _fs(spark, folder)
+    found = fs.listStatus(path) if fs.exists(path) else []
+    names = [f.getPath().getName() for f in found if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
 def snapshot_writer(folder: str) -> Callable[[DataFrame, int], None]:
     """Each batch writes a full snapshot to ``folder/batch_id=N`` (complete-mode tables).
 
@@ -206,6 +220,11 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | None = N
         return spark.createDataFrame([], every)
 
 
+def read_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of a Parquet folder, none if nothing has been written to it yet."""
+    return spark.read.schema(schema).parquet(folder) if exists(spark, folder) else spark.createDataFrame([], schema)
+
+
 def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """The last emitted row of every key in an update log.
 

@@ -141,3 +141,17 @@ SELECT time_bucket(INTERVAL 1 MINUTE, t) AS window_start, time_bucket(INTERVAL 1
   max(signal) AS max_signal
 FROM r WHERE signal IS NOT NULL AND NOT isnan(signal) AND t IS NOT NULL GROUP BY 1, 2, 3
 """
+
+OVERDUE_ORDERS_SQL = f"""
+WITH m AS (SELECT "timestamp" AS ts, "partition" AS p, "offset" AS o, CASE WHEN {_VALID_OBJECT} THEN text END AS j FROM {_TOPIC.format(t='order-events')}),
+f AS (
+  SELECT ts, p, o, json_extract_string(j, '$.orderId') AS id, json_extract_string(j, '$.userId') AS userId,
+    TRY_CAST(json_extract_string(j, '$.orderStatus') AS INTEGER) AS status
+  FROM m
+),
+k AS (SELECT * FROM f WHERE id IS NOT NULL AND status IS NOT NULL),
+opened AS (SELECT id, userId, ts FROM k WHERE status = 0 QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts, p, o) = 1)
+SELECT id AS orderId, userId, ts AS opened_at FROM opened a
+WHERE ts + INTERVAL 30 MINUTE < (SELECT max(ts) FROM k)
+  AND NOT EXISTS (SELECT 1 FROM k WHERE k.id = a.id AND k.status <> 0 AND k.ts <= a.ts + INTERVAL 30 MINUTE)
+"""
