@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The longest q-grams, and the shortest passages. Lengths of q-grams are powers of two.
+#: The longest q-grams. Lengths of q-grams are powers of two.
 GRAM = 8
+#: Shared q-grams that are listed at once.
+LISTED = 1 << 21
 SEGMENT = 1 << 20
 _FILTER_BITS = 20
 _BASE = 1099511628211
@@ -71,9 +73,9 @@ class PassageIndex:
     def __init__(self, passages: list[tuple[int, str]], edit_rate: float):
         if not 0 <= edit_rate < 1:
             raise ValueError("edit_rate must be at least 0 and below 1")
-        long_enough = [(i, c) for i, c in ((i, normalized(t)) for i, t in passages) if len(c) >= GRAM]
-        self.ids = [i for i, _ in long_enough]
-        self.codes = [c for _, c in long_enough]
+        filled = [(i, c) for i, c in ((i, normalized(t)) for i, t in passages) if len(c)]
+        self.ids = [i for i, _ in filled]
+        self.codes = [c for _, c in filled]
         sizes = np.array([len(c) for c in self.codes], np.int64)
         # A product such as 0.29 * 100 falls just short of the whole number.
         self.budget = (edit_rate * sizes + 1e-9).astype(np.int64)
@@ -88,11 +90,10 @@ class PassageIndex:
         codes, found = normalized(text), {}
         for table in self.tables:
             for start in range(0, len(codes), table.segment):
-                part = codes[start : start + table.segment + table.overlap]
-                for which, strip in table.bands(part):
-                    # An occurrence may begin one strip before its shared q-grams.
+                for part, which, strip, strips in table.bands(codes[start : start + table.segment + table.overlap]):
+                    # An occurrence may begin one strip before its shared q-grams, and end one after them.
                     size = int(self.budget[which]) + 1
-                    edits = band_distance(part, self.codes[which], (strip - 1) * size, 3 * size, size - 1)
+                    edits = band_distance(part, self.codes[which], (strip - 1) * size, (strips + 2) * size, size - 1)
                     if edits <= self.budget[which]:
                         key = self.ids[which]
                         found[key] = min(edits, found.get(key, edits))
@@ -116,8 +117,12 @@ class GramTable:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def bands(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(passage, strip) where a strip of diagonals and the next one together reach the bound."""
+    def bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, int, int, int]]:
+        """(text, passage, strip, number of strips) where each strip of diagonals reaches the bound with the next one.
+
+        Neighbouring strips are one band, however many there are. A text that
+        shares very many q-grams, such as a long row of dashes, is halved.
+        """
         hashes = gram_hashes(codes, self.gram)
         at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
         if not len(at):
@@ -126,6 +131,11 @@ class GramTable:
         found = self.grams[gram] == hashes[at]
         at, gram = at[found], gram[found]
         times = self.count[gram]
+        if times.sum() > LISTED and len(codes) > 3 * self.overlap:
+            half = len(codes) // 2
+            yield from self.bands(codes[: half + self.overlap])
+            yield from self.bands(codes[half:])
+            return
         entry = np.arange(times.sum()) + np.repeat(self.first[gram] - (np.cumsum(times) - times), times)
         passage, place, at = self.passage[entry], self.place[entry], np.repeat(at, times)
         likely = np.bincount(passage, minlength=len(self.bound)) >= self.bound
@@ -136,8 +146,10 @@ class GramTable:
         # A run of budget + 1 diagonals touches at most two neighbouring strips.
         with_next = shared.copy()
         with_next[:-1] += np.where(keys[1:] == keys[:-1] + 1, shared[1:], 0)
-        for key in keys[with_next >= self.bound[keys >> 40]].tolist():
-            yield key >> 40, (key & ((1 << 40) - 1)) - (1 << 39)
+        keys = keys[with_next >= self.bound[keys >> 40]]
+        begins = np.flatnonzero(np.diff(keys, prepend=-2) != 1)
+        for key, strips in zip(keys[begins].tolist(), np.diff(begins, append=len(keys)).tolist()):
+            yield codes, key >> 40, (key & ((1 << 40) - 1)) - (1 << 39), strips
 
 
 def passage_indexes(
@@ -146,13 +158,14 @@ def passage_indexes(
     text_col: str = "text",
     edit_rate: float = 0.1,
     block_chars: int = 4_000_000,
+    shortest: int = 1,
 ) -> Iterator[PassageIndex]:
     """Indexes that together hold all passages, each of about ``block_chars`` characters.
 
     An index of that size always fits a task, however large the benchmark is.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).cast("string").alias("text"))
-    items = items.where(F.length("text") >= GRAM)
+    items = items.where(F.length("text") >= shortest)
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // block_chars + 1
     for block in range(blocks):
@@ -169,17 +182,18 @@ def find_leaks(
     item_text_col: str = "text",
     edit_rate: float = 0.1,
     block_chars: int = 4_000_000,
+    shortest: int = 1,
 ) -> DataFrame:
     """Which benchmark passages occur in which documents: (id, item, edits).
 
     Case and the amount of white space don't matter; at most ``edit_rate`` of a
     passage's characters may be edited. There is one row per document row and
-    passage. Passages shorter than 8 characters say nothing about a leak and
-    are ignored, as are null ones. A benchmark of more than ``block_chars``
+    passage. Passages shorter than ``shortest`` characters are ignored, as are
+    null and blank ones. A benchmark of more than ``block_chars``
     characters is searched for in several blocks of about that size.
     """
     picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    indexes = passage_indexes(benchmark, item_col, item_text_col, edit_rate, block_chars)
+    indexes = passage_indexes(benchmark, item_col, item_text_col, edit_rate, block_chars, shortest)
     parts = [picked.mapInArrow(_searcher(index), "id long, item long, edits int") for index in indexes]
     return functools.reduce(DataFrame.unionByName, parts)
 
@@ -200,7 +214,12 @@ def _searcher(index: PassageIndex):
 
 
 def drop_leaks(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", edit_rate: float = 0.1, block_chars: int = 4_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    edit_rate: float = 0.1,
+    block_chars: int = 4_000_000,
+    shortest: int = 1,
 ) -> DataFrame:
     """The rows whose text holds no benchmark passage, with all their columns.
 
@@ -208,7 +227,7 @@ def drop_leaks(
     so ids may be null or repeated, and no row is shuffled.
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    for index in passage_indexes(benchmark, edit_rate=edit_rate, block_chars=block_chars):
+    for index in passage_indexes(benchmark, edit_rate=edit_rate, block_chars=block_chars, shortest=shortest):
         rows = rows.where(~_holds_passage(index)("text"))
     return rows.select("row.*")
 

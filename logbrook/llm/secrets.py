@@ -5,11 +5,14 @@ keys and long hexadecimal strings. A conditional random field then tags every
 token of every text as the beginning, the inside or the outside of a secret,
 from its shape, the neighbouring words and features of the file, and adds what
 the patterns don't cover. It learns from the patterns' own matches in a bounded
-sample of documents.
+sample of documents, and from copies of these in which random keys stand in
+their place without a name. So it also knows secrets that nothing announces.
 """
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,8 +33,6 @@ KINDS = ("assign", "access", "hex", "tagged")
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 SHAPES, WORDS, FILES = 1 << 12, 1 << 12, 4
 CHUNK, BLOCK = 32, 1 << 20
-#: Shorter tagged strings are no secrets, as in the assigned pattern.
-SHORTEST = 12
 _CORE = re.compile(r"[A-Za-z0-9+/_.=-]+")
 _CLASSES = str.maketrans(
     {**{c: "a" for c in "abcdefghijklmnopqrstuvwxyz"}, **{c: "A" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}, **{c: "0" for c in "0123456789"}}
@@ -54,13 +55,15 @@ def token_code(token: str) -> int:
     """Hashes of a token's shape and of its word, in one number.
 
     The shape is its length in steps, which kinds of characters it has, how
-    often letters and digits alternate, and its last character if that is a mark.
+    often letters and digits alternate, the marks in it, and its last character
+    if that is a mark. Marks tell addresses, links and versions from secrets.
     """
     plain = token.strip("\"'`,;()[]{}<>")
     classes = plain.translate(_CLASSES)
     turns = classes.count("a0") + classes.count("0a") + classes.count("A0") + classes.count("0A")
     kinds = "".join(k for k in "aA0" if k in classes)
-    shape = f"{min(len(plain), 40) // 4} {kinds} {min(turns, 4)} {token[-1] if token[-1] in '=:' else ''}"
+    marks = "".join(m for m in ".:/@-" if m in plain)
+    shape = f"{min(len(plain), 40) // 4} {kinds} {min(turns, 4)} {marks} {token[-1] if token[-1] in '=:' else ''}"
     word = plain.lower().rstrip("=:")
     return zlib.crc32(shape.encode()) % SHAPES << 12 | zlib.crc32(word.encode("utf-8", "replace")) % WORDS
 
@@ -185,6 +188,25 @@ def _value_spans(text: str) -> list[tuple[int, int]]:
     ]
 
 
+def _random_key(seed: str) -> str:
+    """16 to 48 letters of both cases and digits, always the same for a seed."""
+    digest = hashlib.sha512(seed.encode("utf-8", "replace")).digest()
+    return base64.b64encode(digest, b"xY").decode()[: 16 + digest[0] % 33]
+
+
+def _with_keys(text: str) -> tuple[str, list[tuple[int, int]]]:
+    """The text with a random key in place of each pattern match and its name, and where the keys are."""
+    parts, places, at, size = [], [], 0, 0
+    for start, _, end in pattern_spans(text):
+        if start >= at:
+            key = _random_key(text[start:end])
+            parts += [text[at:start], key]
+            size += start - at
+            places.append((size, size + len(key)))
+            size, at = size + len(key), end
+    return "".join([*parts, text[at:]]), places
+
+
 def _blocks(text: str) -> Iterator[tuple[int, str]]:
     """A text in blocks of about a million characters that end at white space, with their starts."""
     low = 0
@@ -198,14 +220,16 @@ def _blocks(text: str) -> Iterator[tuple[int, str]]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tagged chunks for training: up to eight around secrets of each block of a text, and its middle one."""
+    """Tagged chunks for training: one around each secret of a text and of its copy with random keys, and middle ones."""
     codes = TokenCodes()
     for batch in batches:
         found = []
         for value in batch.column(0):
-            text = value.as_py() or ""
-            secrets, file = _value_spans(text), file_feature(text)
-            for low, block in _blocks(text):
+            whole = value.as_py() or ""
+            file, versions = file_feature(whole), [(whole, _value_spans(whole))]
+            if versions[0][1]:
+                versions.append(_with_keys(whole))
+            for text, secrets, low, block in ((t, s, *b) for t, s in versions for b in _blocks(t)):
                 places = [(low + m.start(), low + m.end()) for m in re.finditer(r"\S+", block)]
                 if not places:
                     continue
@@ -221,7 +245,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if (missing := CHUNK - len(places)) > 0:
                     rows = np.pad(rows, ((0, missing), (0, 0)), constant_values=-1)
                     tags = np.pad(tags, (0, missing))
-                near = np.clip(np.flatnonzero(tags == BEGIN)[:8] - CHUNK // 2, 0, len(tags) - CHUNK)
+                near = np.clip(np.flatnonzero(tags == BEGIN) - CHUNK // 2, 0, len(tags) - CHUNK)
                 for at in {(len(tags) - CHUNK) // 2, *near.tolist()}:
                     part = slice(at, at + CHUNK)
                     found.append((rows[part].astype(np.int16).tobytes(), file, tags[part].tobytes()))
@@ -232,28 +256,29 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_tagger(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_size: int = 8000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_size: int = 8000, chunks: int = 20_000
 ) -> Tagger:
     """Train on at most ``sample_size`` documents, those whose ids have the smallest hashes.
 
-    The driver receives at most nine chunks of 32 hashed tokens for each million
-    characters of a document.
+    The driver receives at most ``chunks`` chunks of 32 hashed tokens, again
+    those with the smallest hashes, wherever in a text they are.
     """
     ids = docs.select(F.col(id_col).alias("sample_id")).where("sample_id IS NOT NULL")
     sample = ids.orderBy(F.xxhash64("sample_id")).limit(sample_size)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = texts.join(F.broadcast(sample), F.col("id") == F.col("sample_id")).select("text")
-    found = rows.mapInArrow(_chunks, "rows binary, file int, tags binary").toArrow().sort_by([("rows", "ascending"), ("tags", "ascending")])
-    chunks = [np.frombuffer(r, np.int16).reshape(CHUNK, 4).astype(np.int64) for r in found.column(0).to_pylist()]
+    found = rows.mapInArrow(_chunks, "rows binary, file int, tags binary")
+    found = found.orderBy(F.xxhash64("rows", "tags")).limit(chunks).toArrow().sort_by([("rows", "ascending"), ("tags", "ascending")])
+    rows = [np.frombuffer(r, np.int16).reshape(CHUNK, 4).astype(np.int64) for r in found.column(0).to_pylist()]
     tags = [np.frombuffer(t, np.int8).astype(np.int64) for t in found.column(2).to_pylist()]
     return fit(
-        np.array(chunks, np.int64).reshape(-1, CHUNK, 4),
+        np.array(rows, np.int64).reshape(-1, CHUNK, 4),
         np.array(found.column(1).to_pylist(), np.int64),
         np.array(tags, np.int64).reshape(-1, CHUNK),
     )
 
 
-def tagged_spans(text: str, model: Tagger, codes: TokenCodes) -> list[tuple[int, int]]:
+def tagged_spans(text: str, model: Tagger, codes: TokenCodes, shortest: int = 1) -> list[tuple[int, int]]:
     """(start, end) of the secrets that the tagger sees in a whole text.
 
     Texts of more than a million characters are tagged in blocks that end at white space.
@@ -268,7 +293,7 @@ def tagged_spans(text: str, model: Tagger, codes: TokenCodes) -> list[tuple[int,
                 for i, place in enumerate(re.finditer(r"\S+", block)):
                     if i in tags and (core := max(_CORE.finditer(place[0]), key=lambda m: len(m[0]), default=None)):
                         start, end = (low + place.start() + x for x in core.span())
-                        if end - start < SHORTEST:
+                        if end - start < shortest or not any(map(str.isalnum, text[start:end])):
                             continue
                         if tags[i] == INSIDE and begun == i - 1:
                             spans[-1] = (spans[-1][0], end)
@@ -288,13 +313,28 @@ def _covered(text: str, start: int, end: int, spans: list[tuple[int, int, int]])
     return start >= end or not _CORE.search(text, start, end)
 
 
-def find_secrets(docs: DataFrame, model: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _uncovered(text: str, tagged: list[tuple[int, int]], spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Tagged spans that pattern spans don't cover, in one pass over both lists."""
+    low = 0
+    for start, end in tagged:
+        while low < len(spans) and spans[low][2] <= start:
+            low += 1
+        high = low
+        while high < len(spans) and spans[high][0] < end:
+            high += 1
+        if not _covered(text, start, end, spans[low:high]):
+            yield start, end
+
+
+def find_secrets(
+    docs: DataFrame, model: Tagger, id_col: str = "doc_id", text_col: str = "text", shortest: int = 1
+) -> DataFrame:
     """All secrets of every document: (id, spans).
 
     ``spans`` lists (kind, start, end) in code points, the end exclusive, by
     start and then by kind: assign, access, hex, tagged. Pattern matches are
-    always kept; a tagged span is added unless they cover all of it. A null
-    text counts as empty, and a text without secrets has an empty list.
+    always kept; a tagged span of at least ``shortest`` characters is added unless
+    they cover all of it. A null text counts as empty, and a text without secrets has an empty list.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,11 +344,8 @@ def find_secrets(docs: DataFrame, model: Tagger, id_col: str = "doc_id", text_co
             for value in batch.column(1):
                 text = value.as_py() or ""
                 spans = pattern_spans(text)
-                extra = [
-                    (start, 3, end)
-                    for start, end in tagged_spans(text, model, codes)
-                    if not _covered(text, start, end, spans)
-                ]
+                tagged = tagged_spans(text, model, codes, shortest)
+                extra = [(start, 3, end) for start, end in _uncovered(text, tagged, spans)]
                 found.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(spans + extra)])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["id", "spans"])

@@ -2,7 +2,7 @@
 
 import random
 
-from logbrook.llm.leaks import GRAM, PassageIndex, drop_leaks, find_leaks
+from logbrook.llm.leaks import PassageIndex, drop_leaks, find_leaks
 
 
 def fewest_edits(text, passage):
@@ -38,7 +38,7 @@ def test_every_occurrence_within_the_budget(spark):
     for doc, text in docs:
         plain = " ".join((text or "").lower().split())
         for item, passage in passages:
-            if item is not None and len(passage or "") >= GRAM:
+            if item is not None and passage:
                 edits = fewest_edits(plain, passage)
                 if edits <= len(passage) // 10:
                     want[doc, item] = edits
@@ -55,7 +55,7 @@ def test_every_occurrence_within_the_budget(spark):
 def test_full_budget_at_every_length_and_rate():
     rng = random.Random(2)
     for percent in (0, 10, 13, 29, 45):
-        for size in range(GRAM, 45):
+        for size in range(3, 45):
             passage = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
             edits = size * percent // 100
             text = list(passage)
@@ -63,7 +63,22 @@ def test_full_budget_at_every_length_and_rate():
                 text[(i + 1) * size // (edits + 1)] = "#"
             found = PassageIndex([(1, passage)], percent / 100).find("0" * 5000 + "".join(text) + "0" * 50)
             assert found == {1: edits}, (percent, size)
-    assert PassageIndex([(1, "a          b")], 0.1).find("a b") == {}
+    assert PassageIndex([(1, "a          b")], 0.1).find("a b") == {1: 0}
+
+
+def test_long_rows_of_one_character():
+    """Every place of the text shares pieces with the passage; it is aligned once."""
+    row = "-" * 60
+    index = PassageIndex([(1, f"see the table {row} end of it"), (2, "other words " * 100)], 0.1)
+    assert index.find("-" * 300_000) == {}
+    assert index.find("-" * 200_000 + f" see the tabel {row} end of it " + "-" * 100_000) == {1: 2}
+
+
+def test_shortest_passage_is_a_choice(spark):
+    docs = spark.createDataFrame([(1, "a tiny fox")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "tiny"), (2, "a tiny fox")], "item_id long, text string")
+    assert {r.item for r in find_leaks(docs, benchmark).collect()} == {1, 2}
+    assert {r.item for r in find_leaks(docs, benchmark, shortest=8).collect()} == {2}
 
 
 def test_rows_are_dropped_by_their_own_text(spark):

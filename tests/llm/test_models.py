@@ -111,13 +111,36 @@ def test_secrets_that_reach_beyond_a_pattern_match(spark):
     assert found == {0: [("tagged", 4, 36), ("hex", 12, 28)], 1: [("assign", 0, 41), ("hex", 17, 33)], 2: [("hex", 4, 36)]}
 
 
+def test_unannounced_keys_are_found_and_addresses_are_not(spark):
+    """Made-up keys in plain prose, beside addresses, links and versions; the patterns cover none of them."""
+    rng = random.Random(9)
+
+    def prose(n):
+        return " ".join(rng.choices(GOOD, k=n))
+
+    def other():
+        numbers = [str(rng.randrange(256)) for _ in range(4)]
+        return rng.choice([".".join(numbers), f"https://site{numbers[0]}.example/page/{numbers[1]}", "v" + ".".join(numbers[:3])])
+
+    rows = [(i, f"{prose(20)} {other()} {prose(20)} token = {'%040x' % rng.getrandbits(160)} {prose(20)} {other()}") for i in range(400)]
+    model = train_tagger(spark.createDataFrame(rows, "doc_id long, text string"))
+    right = wrong = 0
+    for _ in range(200):
+        key = "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=rng.choice((20, 24, 32, 40))))
+        text = f"{prose(15)} {other()} {prose(15)} {key} {prose(15)} {other()} {prose(5)}"
+        found = [text[s:e] for s, e in tagged_spans(text, model, TokenCodes())]
+        right += key in found
+        wrong += len([f for f in found if f != key])
+    assert right >= 160 and right / max(right + wrong, 1) >= 0.8
+
+
 def test_training_sees_short_texts_and_the_ends_of_long_ones():
     """Made-up settings files with made-up passwords."""
     short, late = "password = Zk9QpXwZTrVbNm42", "plain words " * 100_000 + "password = Zk9QpXwZTrVbNm42"
-    for text, chunks in ((short, 1), (late, 3), ("", 0), (" ", 0)):
+    for text, chunks in ((short, 2), (late, 6), ("", 0), (" ", 0)):  # each text with a secret comes twice
         (found,) = _chunks([pa.record_batch([pa.array([text])], ["text"])])
         assert found.num_rows == chunks
-        assert sum(np.frombuffer(t, np.int8).tolist().count(1) for t in found.column(2).to_pylist()) == bool(chunks)
+        assert sum(np.frombuffer(t, np.int8).tolist().count(1) for t in found.column(2).to_pylist()) == 2 * bool(chunks)
 
 
 def test_filled_up_chunks_train_the_same_tagger():
