@@ -130,14 +130,18 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fingerprint_links(distinct: DataFrame) -> DataFrame:
-    """Links (fp, hub) that connect all distinct fingerprints at most two bits apart."""
+    """Links (fp, hub) that connect all distinct fingerprints at most two bits apart.
+
+    The joins are merged, not broadcast: a fingerprint has 65 middle words, which
+    Spark's estimate from the size of the stored file leaves out.
+    """
     keys = distinct.select("fp").mapInArrow(_keyed, "key long, fp long")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    meeting = stored(keys.join(shared, "key", "left_semi").select("fp").distinct(), "simhash")
+    meeting = stored(keys.join(shared.hint("merge"), "key", "left_semi").select("fp").distinct(), "simhash")
     flips = F.expr("transform(sequence(0, 63), i -> fp ^ shiftleft(1L, i))")
     spokes = meeting.select("fp", F.explode(F.array_append(flips, F.col("fp"))).alias("middle"))
     hubs = spokes.groupBy("middle").agg(F.min("fp").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return spokes.join(hubs, "middle").where("fp != hub").select("fp", "hub").distinct()
+    return spokes.join(hubs.hint("merge"), "middle").where("fp != hub").select("fp", "hub").distinct()
 
 
 def near_duplicates(
@@ -155,11 +159,12 @@ def near_duplicates(
     marked = stored(fingerprints(docs, id_col, text_col, shingle), "simhash")
     distinct = marked.groupBy("fp").agg(F.min("id").alias("first"))
     roots = connected_components(fingerprint_links(distinct)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left").select(
+    rooted = distinct.join(roots.hint("merge"), "fp", "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    return marked.join(rooted.join(named, "root").select("fp", "component"), "fp").select(
+    labels = rooted.join(named.hint("merge"), "root").select("fp", "component")
+    return marked.join(labels.hint("merge"), "fp").select(
         "id", "content", "fp", "component"
     )
 

@@ -54,6 +54,25 @@ def scratch(spark) -> str:
     return run_dir(spark, "test")
 
 
+def plan_text(df) -> str:
+    """The physical plan of a DataFrame, with the joins that Spark starts from."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture()
+def plans_of(monkeypatch):
+    """Lists the plans of the tables that the given modules store from now on."""
+
+    def watch(*modules) -> list[str]:
+        plans = []
+        for module in modules:
+            keep = module.stored
+            monkeypatch.setattr(module, "stored", lambda df, name, keep=keep: plans.append(plan_text(df)) or keep(df, name))
+        return plans
+
+    return watch
+
+
 def duck(sql: str, data_dir: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -6,9 +6,11 @@ from itertools import combinations
 
 import xxhash
 
+from logbrook.llm import components, simhash
 from logbrook.llm.components import connected_components
 from logbrook.llm.exact import DigestIndex, drop_repeats
 from logbrook.llm.simhash import fingerprint, fingerprint_links, keep_one, near_duplicates
+from tests.conftest import plan_text
 
 SCHEMA = "doc_id long, text string, id string, fp string, digest string"
 
@@ -143,3 +145,12 @@ def test_drop_repeats_leaves_one_row_of_each_text(spark):
         ("", 6), ("a", 4), ("b", 3), ("c", 4), ("d", 4), ("e", None),
     ]
     assert drop_repeats(docs.limit(0), DigestIndex(spark, buckets=4)).count() == 0
+
+
+def test_grouping_broadcasts_no_table(spark, plans_of):
+    """Fingerprints and links grow with the corpus, so none may pass through the driver."""
+    plans = plans_of(simhash, components)
+    roots = connected_components(fingerprint_links(spark.range(8).withColumnRenamed("id", "fp")))
+    near = near_duplicates(table(spark, [(i, f"alpha beta {i % 7}") for i in range(40)]))
+    assert roots.count() == 7 and near.count() == 40
+    assert len(plans) > 5 and "Broadcast" not in "".join([*plans, plan_text(near)])
