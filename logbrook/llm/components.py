@@ -13,18 +13,19 @@ def _round(links: DataFrame) -> DataFrame:
 
     Every step replaces links by links to the smallest node seen, so the
     number of links never grows. Minima combine before the shuffle, and the
-    joins back are plain equi-joins whose hot nodes Spark can split.
+    joins back are sort-merge joins whose hot nodes Spark can split. No side is
+    broadcast: a stored table takes many times its file size in memory.
     """
     both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
     least = both.groupBy("node").agg(F.min("other").alias("least"))
     large = (
-        both.join(least, "node")
+        both.join(least.hint("merge"), "node")
         .where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
         .distinct()
     )
     root = large.groupBy("node").agg(F.min("other").alias("least"))
-    hooked = large.join(root, "node").where(F.col("other") != F.col("least"))
+    hooked = large.join(root.hint("merge"), "node").where(F.col("other") != F.col("least"))
     return (
         hooked.select(F.col("other").alias("node"), F.col("least").alias("other"))
         .unionByName(root.withColumnRenamed("least", "other"))
