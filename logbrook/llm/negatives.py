@@ -149,7 +149,8 @@ def best_matches(anchors: DataFrame, blocks: DataFrame, n_blocks: int, centres:
         .groupBy("cluster", "part")
         .agg(F.collect_list(F.struct(*anchors.columns)).alias("members"))
     )
-    pairs = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(blocks, "block")
+    # Merged, not broadcast: either side takes many times its file size in memory.
+    pairs = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(blocks.hint("merge"), "block")
     with session_conf(placed.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
         hits = stored(pairs.select("members", "rows").mapInArrow(scan, HIT), "matches")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
@@ -197,7 +198,7 @@ def hard_negatives(
     centres = fit_clusters(anchors)
     anywhere = anchors.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     near = best_matches(anywhere, blocks, n_blocks, centres, positives, True)
-    pairs = near.select("query", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")).join(anchors, "query")
+    pairs = near.select("query", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")).join(anchors.hint("merge"), "query")
     pairs = stored(pairs.withColumn("pair", F.monotonically_increasing_id()), "positives")
 
     low, high = (F.col("positive_score") * F.lit(w) for w in window)
@@ -207,5 +208,5 @@ def hard_negatives(
     )
     hard = best_matches(wanted, blocks, n_blocks, centres, negatives, False)
     return hard.select(F.col("query").alias("pair"), "rank", F.col("id").alias("negative_id"), F.col("score").alias("negative_score")).join(
-        pairs, "pair"
+        pairs.hint("merge"), "pair"
     ).select(F.col("id").alias("anchor_id"), "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logbrook.llm import negatives
 from logbrook.llm.negatives import hard_negatives
+from tests.conftest import plan_text
 
 SCHEMA = "vec_id long, embedding array<float>, label int, query string, vector string, id string, score string"
 
@@ -76,3 +77,11 @@ def test_walk_stops_at_the_bound(monkeypatch):
     monkeypatch.setattr(np, "nonzero", lambda a, real=np.nonzero: steps.append(a.shape) or real(a))
     assert negatives.walk(member, rows, 3, True)[1].tolist() == [0, 1, 2]
     assert len(steps) < 10
+
+
+def test_search_broadcasts_no_vectors(spark, plans_of):
+    plans = plans_of(negatives)
+    rows = [(i, [math.cos(i), math.sin(i)], i % 3) for i in range(60)]
+    found = hard_negatives(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), F.col("vec_id") % 5 == 0)
+    assert found.count() > 0
+    assert len(plans) > 5 and "Broadcast" not in "".join([*plans, plan_text(found)])
