op5_secret_scans: search for tags only where a secret is possible

Symptom: Finding secrets took most of its CPU time in Python, though few texts have any.
Evidence: In a profile of 6,000 documents, the search for the best tags ran over 280,000 stretches of text and found 315 tokens in secrets; it was about half of the time.
Fix: A secret needs at least one token that the tagger finds likely enough to outweigh the transitions. Stretches without such a token are skipped; the tags stay the same.
Effect: at 0.6 GB of input CPU 804 -> 471 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 59 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6526 -> 3553 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 152 -> 82 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 395 -> 274 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -108,17 +108,32 @@ class Tagger:
         """(position, tag) of all tokens that the best tag sequence puts in a secret.
 
         Where ``outside`` leads by more than all transitions can make up for,
-        it is part of every best sequence; the search runs between such tokens.
+        it is part of every best sequence; the search runs between such tokens,
+        and only where one of them is likely enough to be a secret.
         """
-        lead = scores[:, OUTSIDE] - scores[:, 1:].max(axis=1)
+        lead = scores[:, OUTSIDE] - np.maximum(scores[:, BEGIN], scores[:, INSIDE])
         open_ = np.flatnonzero(lead <= 2 * np.ptp(self.moves))
-        if not len(open_):
+        most = self._most_lead()
+        if not (lead[open_] <= most).any():
             return []
         found = []
         for run in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1):
-            found += self._viterbi(scores[run], int(run[0]), run[0] > 0, run[-1] + 1 < len(scores))
+            if lead[run].min() <= most:
+                found += self._viterbi(scores[run], int(run[0]), run[0] > 0, run[-1] + 1 < len(scores))
         return found
 
+    def _most_lead(self) -> float:
+        """Every secret has a token where ``outside`` leads by this much at most.
+
+        Transitions add at most ``ends`` to a secret for its two ends and
+        ``between`` for each further token, compared with staying outside. If
+        ``outside`` leads by more than both at all its tokens, it wins there.
+        """
+        gain = self.moves - self.moves[OUTSIDE, OUTSIDE]
+        ends = max(gain[OUTSIDE, 1:].max(), 0) + max(gain[1:, OUTSIDE].max(), 0)  # 0 at the ends of a text
+        between = gain[1:, 1:].max()
+        return max(ends, between)
+
     def _viterbi(self, scores: np.ndarray, offset: int, after: bool, before: bool) -> list[tuple[int, int]]:
         best = scores[0] + (self.moves[OUTSIDE] if after else 0)
         back = []

@@ -74,6 +74,19 @@ def test_best_tags_match_all_sequences():
         assert sorted(model.tag(scores)) == [(i, t) for i, t in enumerate(best) if t]
 
 
+def test_only_likely_stretches_are_searched(monkeypatch):
+    """Tokens that are never secrets alone, though the search must look at them beside a likely one."""
+    model = Tagger(np.zeros((4, 1, 3)), np.zeros((1, 3)), np.array([[4.0, 3, -5], [3, -1, 2], [3, -5, 2]]))
+    scores = np.tile([9.0, 0, 0], (1000, 1))
+    scores[::2, 0] = 30
+    scores[501] = scores[503] = (0, 9, 0)
+    searched, search = [], Tagger._viterbi
+    monkeypatch.setattr(Tagger, "_viterbi", lambda self, s, offset, *ends: searched.append(offset) or search(self, s, offset, *ends))
+    assert model.tag(scores) == [(501, 1), (503, 1)] and searched == [501, 503]
+    searched.clear()
+    assert model.tag(scores[:500]) == model.tag(scores[:1]) == [] and not searched
+
+
 def test_secrets_that_no_pattern_covers(spark):
     rng = random.Random(2)
 
